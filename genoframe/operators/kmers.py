@@ -22,6 +22,9 @@ from genoframe.functions.text import SHORT_READ_LENGTH, is_marker
 
 K = 11
 
+# Window starts per piece of a long line (see explode_kmers).
+WINDOW_CHUNK = 1024
+
 
 def keep_sequence_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Drop marker lines (headers, separators, comments, marked quality lines)."""
@@ -36,16 +39,39 @@ def short_fragments(df: DataFrame, max_length: int | None = SHORT_READ_LENGTH, l
 
 
 def explode_kmers(
-    df: DataFrame, k: int = K, by: Sequence[str] = ("sample_id",), line: str = "line", keep_short: bool = True
+    df: DataFrame,
+    k: int = K,
+    by: Sequence[str] = ("sample_id",),
+    line: str = "line",
+    keep_short: bool = True,
+    chunk: int = WINDOW_CHUNK,
 ) -> DataFrame:
-    """``(*by, kmer)``: one row per window of every non-empty line."""
+    """``(*by, kmer)``: one row per window of every non-empty line.
+
+    Spark's ``substring`` walks a string from its start, so windows of a long
+    line are not cut from the whole line: the line is first cut into pieces
+    holding ``chunk`` window starts each (overlapping by K-1 characters), and
+    windows are cut from the pieces. Work per line is then linear in its
+    length instead of quadratic.
+    """
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
     s = F.upper(F.col(line))
     n = F.length(s)
     kept = df.where(n > 0) if keep_short else df.where(n >= k)
-    windows = kept.select(*by, s.alias("_s"), F.explode(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1)))).alias("_i"))
-    return windows.select(*by, F.col("_s").substr(F.col("_i"), F.lit(k)).alias("kmer"))
+    n_windows = F.greatest(n - k + 1, F.lit(1))
+    pieces = kept.select(
+        *by,
+        s.alias("_s"),
+        n_windows.alias("_w"),
+        F.explode(F.sequence(F.lit(0), F.call_function("div", n_windows - 1, F.lit(chunk)))).alias("_j"),
+    ).select(
+        *by,
+        F.col("_s").substr(F.col("_j") * chunk + 1, F.lit(chunk + k - 1)).alias("_p"),
+        F.least(F.lit(chunk), F.col("_w") - F.col("_j") * chunk).alias("_m"),
+    )
+    windows = pieces.select(*by, "_p", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_i"))
+    return windows.select(*by, F.col("_p").substr(F.col("_i"), F.lit(k)).alias("kmer"))
 
 
 def kmer_frequencies(kmers: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFrame:
