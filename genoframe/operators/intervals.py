@@ -133,3 +133,65 @@ def sort_intervals(df: DataFrame) -> DataFrame:
     """Order by chromosome as binary text (chr10 before chr2), then start, then the rest."""
     rest = [c for c in ("end_pos", "name", "score", "strand") if c in df.columns]
     return df.orderBy("chrom", "start_pos", *rest)
+
+
+def _events(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Pre-aggregated boundary events of closed intervals on a doubled axis.
+
+    A start ``s`` becomes position ``2s`` and an end ``e`` position ``2e + 1``,
+    so at equal coordinates a start comes after an end's predecessor and
+    intervals that merely touch (``e + 1 = s``) leave a gap between them.
+    """
+    valid = df.where(F.col("start_pos") <= F.col("end_pos"))
+    starts = valid.select(*keys, (F.col("start_pos") * 2).alias("pos"), F.lit(1).alias("d"), F.lit(1).alias("ns"))
+    ends = valid.select(*keys, (F.col("end_pos") * 2 + 1).alias("pos"), F.lit(-1).alias("d"), F.lit(0).alias("ns"))
+    return (
+        starts.unionByName(ends)
+        .groupBy(*keys, "pos")
+        .agg(F.sum("d").cast("long").alias("d"), F.sum("ns").cast("long").alias("ns"))
+    )
+
+
+def merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge overlapping intervals per ``keys`` into disjoint ``(start_pos, end_pos, n_fragments)``.
+
+    Intervals sharing a position join, transitively; touching ones stay apart.
+    Boundary events are counted per position before any shuffle, so a pile-up
+    of identical fragments is one event row, and the running depth is a
+    blocked scan (:func:`genoframe.operators.ordering.running_sums`).
+    """
+    from genoframe.operators.ordering import running_sums
+
+    depth = running_sums(_events(df, keys), keys, "pos", ["d"])
+    flagged = depth.withColumn(
+        "opens", ((F.col("d_cum") - F.col("d") == 0) & (F.col("d_cum") > 0)).cast("long")
+    )
+    runs = running_sums(flagged, keys, "pos", ["opens"])
+    return runs.groupBy(*keys, "opens_cum").agg(
+        F.call_function("div", F.min("pos"), F.lit(2)).alias("start_pos"),
+        F.call_function("div", F.max("pos") - 1, F.lit(2)).alias("end_pos"),
+        F.sum("ns").cast("long").alias("n_fragments"),
+    ).drop("opens_cum")
+
+
+def depth_segments(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Maximal runs of equal non-zero coverage depth: ``(*keys, seg_start, seg_end, depth)``.
+
+    Each interval covers ``max(start, 1) .. end``. Depth changes by +1 at a
+    start and -1 after an end; positions where the changes cancel are dropped,
+    so consecutive runs always differ in depth.
+    """
+    from genoframe.operators.ordering import next_position, running_sums
+
+    s = F.greatest(F.col("start_pos"), F.lit(1))
+    valid = df.where(s <= F.col("end_pos"))
+    ups = valid.select(*keys, s.alias("pos"), F.lit(1).alias("d"))
+    downs = valid.select(*keys, (F.col("end_pos") + 1).alias("pos"), F.lit(-1).alias("d"))
+    events = ups.unionByName(downs).groupBy(*keys, "pos").agg(F.sum("d").cast("long").alias("d")).where(F.col("d") != 0)
+    depth = next_position(running_sums(events, keys, "pos", ["d"]), keys, "pos")
+    return depth.where(F.col("d_cum") > 0).select(
+        *keys,
+        F.col("pos").alias("seg_start"),
+        (F.col("next_pos") - 1).alias("seg_end"),
+        F.col("d_cum").alias("depth"),
+    )
