@@ -128,3 +128,39 @@ def global_rank(df: DataFrame, order_cols: Sequence, out: str = "rank") -> DataF
         .withColumn(out, F.col("_offset") + F.col("_r"))
         .drop("_part", "_seq", "_offset", "_r")
     )
+
+
+def running_extreme(
+    df: DataFrame,
+    keys: Sequence[str],
+    pos_col: str,
+    value_col: str,
+    how: str = "min",
+    out: str | None = None,
+    descending: bool = False,
+    exclusive: bool = False,
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add the running min or max of ``value_col`` within ``keys`` along ``pos_col``.
+
+    ``descending`` runs from the largest position down; ``exclusive`` leaves
+    the current row out. Positions must be unique within a group.
+    """
+    keys = list(keys)
+    out = out or f"{value_col}_{how}"
+    agg = F.min if how == "min" else F.max
+    blocked = df.withColumn("_block", floor_div(F.col(pos_col), block))
+    totals = blocked.groupBy(*keys, "_block").agg(agg(value_col).alias("_t"))
+    order = F.col("_block").desc() if descending else F.col("_block")
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_block", agg("_t").over(before).alias("_o"))
+    inner_order = F.col(pos_col).desc() if descending else F.col(pos_col)
+    last = -1 if exclusive else 0
+    inside = Window.partitionBy(*keys, "_block").orderBy(inner_order).rowsBetween(Window.unboundedPreceding, last)
+    pick = F.least if how == "min" else F.greatest
+    return (
+        blocked.withColumn("_r", agg(value_col).over(inside))
+        .join(offsets, keys + ["_block"])
+        .withColumn(out, pick(F.col("_o"), F.col("_r")))
+        .drop("_block", "_o", "_r")
+    )
