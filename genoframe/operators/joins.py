@@ -24,3 +24,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if fits(df, max_rows):
         return F.broadcast(df), True
     return df, False
+
+
+# Tasks per core wanted before a step that multiplies rows (k-mer windows).
+SPREAD_FACTOR = 4
+
+
+def spread(df: DataFrame, factor: int = SPREAD_FACTOR) -> DataFrame:
+    """Spread ``df`` over enough partitions to keep every core busy in the next step.
+
+    A small file stored as one Parquet row group scans as a single task, and
+    a step that turns each line into a hundred k-mers would then run on one
+    core. When ``df`` has fewer partitions than ``factor`` times the default
+    parallelism it is repartitioned round-robin; a large, already split input
+    is left alone, so no extra shuffle is paid at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

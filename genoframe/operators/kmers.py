@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.text import SHORT_READ_LENGTH, is_marker
+from genoframe.operators.joins import spread
 
 K = 11
 
@@ -45,6 +46,7 @@ def explode_kmers(
     line: str = "line",
     keep_short: bool = True,
     chunk: int = WINDOW_CHUNK,
+    spread_input: bool = True,
 ) -> DataFrame:
     """``(*by, kmer)``: one row per window of every non-empty line.
 
@@ -52,13 +54,16 @@ def explode_kmers(
     line are not cut from the whole line: the line is first cut into pieces
     holding ``chunk`` window starts each (overlapping by K-1 characters), and
     windows are cut from the pieces. Work per line is then linear in its
-    length instead of quadratic.
+    length instead of quadratic. An input with too few partitions for the
+    cluster is spread first (:func:`genoframe.operators.joins.spread`).
     """
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
     s = F.upper(F.col(line))
     n = F.length(s)
     kept = df.where(n > 0) if keep_short else df.where(n >= k)
+    if spread_input:
+        kept = spread(kept.select(*by, F.col(line)))
     n_windows = F.greatest(n - k + 1, F.lit(1))
     pieces = kept.select(
         *by,
