@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from oracle import assert_same_rows, duck_for
 from genoframe.operators import intervals as iv
 from genoframe.plans import intervals
 

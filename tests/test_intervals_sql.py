@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from oracle import assert_same_rows, duck_for
 from genoframe.operators import intervals as iv
 from genoframe.plans import intervals
 

@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from oracle import assert_same_rows, duck_for
 from genoframe.operators import kmers as km
 from genoframe.plans import kmers
 
