@@ -195,3 +195,110 @@ def depth_segments(df: DataFrame, keys: list[str]) -> DataFrame:
         (F.col("next_pos") - 1).alias("seg_end"),
         F.col("d_cum").alias("depth"),
     )
+
+
+def _neighbour(
+    points: DataFrame, targets: DataFrame, point_col: str, target_col: str, how: str
+) -> DataFrame:
+    """For each distinct ``(chrom, point)``, the nearest target coordinate strictly before
+    (``how="max"``, target ends) or strictly after (``how="min"``, target starts), and how
+    many targets have it.
+
+    Points and target coordinates are merged on a doubled axis, so a target at
+    the point itself is never taken, and a blocked running max (or min, scanning
+    down) finds the neighbour without holding a chromosome in one task.
+    """
+    from genoframe.operators.ordering import running_extreme
+
+    coords = targets.groupBy("chrom", F.col(target_col).alias("coord")).agg(F.count(F.lit(1)).alias("n_coord"))
+    shift = 1 if how == "max" else -1
+    marks = coords.select("chrom", (F.col("coord") * 2 + shift).alias("_k"), F.col("coord").alias("_v"))
+    queries = points.select("chrom", F.col(point_col).alias("point")).distinct()
+    asks = queries.select("chrom", (F.col("point") * 2).alias("_k"), F.lit(None).cast("long").alias("_v"))
+    scanned = running_extreme(
+        marks.unionByName(asks), ["chrom"], "_k", "_v", how=how, out="near", descending=(how == "min")
+    )
+    found = scanned.where(F.col("_v").isNull()).select(
+        "chrom", F.call_function("div", F.col("_k"), F.lit(2)).alias(point_col), "near"
+    )
+    return found.join(coords.withColumnRenamed("coord", "near"), ["chrom", "near"], "left")
+
+
+def closest(fragments: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Distance from each fragment to the nearest target on its chromosome, and the ties.
+
+    Distance is 0 when they share a position, else the gap between the facing
+    ends (adjacent intervals are 1 apart). Inverted intervals take no part;
+    fragments on a chromosome without targets give no row.
+    """
+    a = fragments.where(F.col("start_pos") <= F.col("end_pos")).select(*keys, "chrom", "start_pos", "end_pos")
+    b = targets.where(F.col("start_pos") <= F.col("end_pos")).select("chrom", "start_pos", "end_pos")
+    overlaps_n = overlap_pairs(a, b).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_overlap"))
+    left = _neighbour(a, b, "start_pos", "end_pos", "max").select(
+        "chrom", "start_pos", F.col("near").alias("left_end"), F.col("n_coord").alias("n_left")
+    )
+    right = _neighbour(a, b, "end_pos", "start_pos", "min").select(
+        "chrom", "end_pos", F.col("near").alias("right_start"), F.col("n_coord").alias("n_right")
+    )
+    joined = a.join(left, ["chrom", "start_pos"], "left").join(right, ["chrom", "end_pos"], "left").join(
+        overlaps_n, keys, "left"
+    )
+    dl = F.col("start_pos") - F.col("left_end")
+    dr = F.col("right_start") - F.col("end_pos")
+    far = F.least(dl, dr)
+    distance = F.when(F.col("n_overlap") > 0, F.lit(0)).otherwise(far)
+    tied = F.when(F.col("n_overlap") > 0, F.col("n_overlap")).otherwise(
+        F.when(dl == far, F.col("n_left")).otherwise(0) + F.when(dr == far, F.col("n_right")).otherwise(0)
+    )
+    return joined.select(*keys, distance.cast("long").alias("distance"), tied.cast("long").alias("n_tied")).where(
+        F.col("distance").isNotNull()
+    )
+
+
+def coverage_runs(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Maximal runs of covered positions per ``keys``: ``(*keys, start_pos, end_pos)``.
+
+    Each interval covers ``max(start, 1) .. end``; touching and overlapping
+    intervals join into one run.
+    """
+    from genoframe.operators.ordering import running_sums
+
+    s = F.greatest(F.col("start_pos"), F.lit(1))
+    valid = df.where(s <= F.col("end_pos"))
+    ups = valid.select(*keys, s.alias("pos"), F.lit(1).alias("d"))
+    downs = valid.select(*keys, (F.col("end_pos") + 1).alias("pos"), F.lit(-1).alias("d"))
+    events = ups.unionByName(downs).groupBy(*keys, "pos").agg(F.sum("d").cast("long").alias("d")).where(F.col("d") != 0)
+    depth = running_sums(events, keys, "pos", ["d"])
+    flagged = depth.withColumn("opens", ((F.col("d_cum") - F.col("d") == 0) & (F.col("d_cum") > 0)).cast("long"))
+    runs = running_sums(flagged, keys, "pos", ["opens"])
+    return runs.groupBy(*keys, "opens_cum").agg(
+        F.min("pos").alias("start_pos"), (F.max("pos") - 1).alias("end_pos")
+    ).drop("opens_cum")
+
+
+# Cell size for matching coverage runs to the segment starts they contain.
+SEGMENT_BIN = 100_000
+
+
+def covered_segments(runs: DataFrame, owner: str) -> DataFrame:
+    """Cut the genome at every run boundary; ``(owner, chrom, seg_start, w)`` for each segment an owner covers.
+
+    Every run is a union of whole segments, so two owners' overlap is the
+    total length of the segments both cover.
+    """
+    from genoframe.operators.ordering import next_position
+
+    cuts = runs.select("chrom", F.col("start_pos").alias("pos")).unionByName(
+        runs.select("chrom", (F.col("end_pos") + 1).alias("pos"))
+    ).distinct()
+    segs = next_position(cuts, ["chrom"], "pos").where(F.col("next_pos").isNotNull()).select(
+        "chrom", F.col("pos").alias("seg_start"), (F.col("next_pos") - F.col("pos")).alias("w"),
+        floor_div(F.col("pos"), SEGMENT_BIN).alias("_bin"),
+    )
+    cells = runs.withColumn(
+        "_bin", F.explode(F.sequence(floor_div(F.col("start_pos"), SEGMENT_BIN), floor_div(F.col("end_pos"), SEGMENT_BIN)))
+    )
+    joined = cells.join(segs, ["chrom", "_bin"]).where(
+        (F.col("seg_start") >= F.col("start_pos")) & (F.col("seg_start") <= F.col("end_pos"))
+    )
+    return joined.select(owner, "chrom", "seg_start", "w")

@@ -346,3 +346,53 @@ c AS (SELECT chrom, pos, sum(d) OVER (PARTITION BY chrom ORDER BY pos) AS depth,
              lead(pos) OVER (PARTITION BY chrom ORDER BY pos) AS nxt FROM p)
 SELECT chrom, pos AS seg_start, nxt - 1 AS seg_end, depth::BIGINT AS depth FROM c WHERE depth > 0
 """
+
+
+def closest_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each fragment, the distance to the nearest panel target on its chromosome and the ties."""
+    return iv.closest(fragments(spark, tables_dir), targets(spark, tables_dir), ["bed_path", "line_no"])
+
+
+CLOSEST_TARGET_SQL = f"""
+WITH {FRAGMENTS_AND_TARGETS_SQL},
+d AS (SELECT a.bed_path, a.line_no,
+             CASE WHEN greatest(a.start_pos, b.start_pos) <= least(a.end_pos, b.end_pos) THEN 0
+                  WHEN b.start_pos > a.end_pos THEN b.start_pos - a.end_pos
+                  ELSE a.start_pos - b.end_pos END AS dist
+      FROM a JOIN b ON a.chrom = b.chrom
+      WHERE a.start_pos <= a.end_pos AND b.start_pos <= b.end_pos)
+SELECT bed_path, line_no, min(dist)::BIGINT AS distance, count(*) FILTER (dist = m)::BIGINT AS n_tied
+FROM (SELECT *, min(dist) OVER (PARTITION BY bed_path, line_no) AS m FROM d)
+GROUP BY bed_path, line_no
+"""
+
+
+def sample_overlap_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jaccard similarity of every pair of sample BED files by the genome positions they cover."""
+    from genoframe.operators import similarity as sim
+
+    runs = iv.coverage_runs(fragments(spark, tables_dir), ["bed_path", "chrom"])
+    items = iv.covered_segments(runs, "bed_path")
+    pairs = sim.pairwise_intersections(items, "bed_path", ["chrom", "seg_start"], weight="w")
+    sizes = runs.groupBy(F.col("bed_path")).agg(F.sum(F.col("end_pos") - F.col("start_pos") + 1).alias("size"))
+    scored = sim.jaccard_from_sizes(pairs, sizes, "bed_path")
+    return scored.select(
+        F.col("sample_a").alias("bed_path_a"),
+        F.col("sample_b").alias("bed_path_b"),
+        "intersection",
+        "union_size",
+        "jaccard",
+    )
+
+
+COVERED_POSITION_JACCARD_SQL = f"""
+WITH a AS ({BED6_RECORDS_SQL.format(table="sample_bed")}),
+p AS (SELECT DISTINCT bed_path, chrom, unnest(generate_series(greatest(start_pos, 1), end_pos)) AS pos
+      FROM a WHERE greatest(start_pos, 1) <= end_pos),
+z AS (SELECT bed_path, count(*) AS size FROM p GROUP BY 1),
+i AS (SELECT x.bed_path AS pa, y.bed_path AS pb, count(*) AS inter
+      FROM p x JOIN p y ON x.chrom = y.chrom AND x.pos = y.pos AND x.bed_path < y.bed_path GROUP BY 1, 2)
+SELECT pa AS bed_path_a, pb AS bed_path_b, inter::BIGINT AS intersection,
+       (za.size + zb.size - inter)::BIGINT AS union_size, inter / (za.size + zb.size - inter) AS jaccard
+FROM i JOIN z za ON za.bed_path = pa JOIN z zb ON zb.bed_path = pb
+"""
