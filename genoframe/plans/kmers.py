@@ -176,3 +176,16 @@ def minhash_sample_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
     sketches = sim.bottom_k_sketches(kmers, "sample_id", "kmer", MINHASH_K)
     est = sim.bottom_k_similarity(sketches, "sample_id", MINHASH_K)
     return est.where(F.col("jaccard_est") >= MINHASH_REPORT)
+
+
+def solid_kmers(spark: SparkSession, tables_dir: str, k: int = km.K, threshold: int = THRESHOLD) -> DataFrame:
+    """Cohort k-mers of exactly ``k`` A/C/G/T characters seen more than ``threshold`` times in all."""
+    windows = short_read_kmers(spark, tables_dir, k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    return windows.groupBy("kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("kmer")
+
+
+def kmer_unitigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort's solid 11-mers compacted into unitigs of the k-mer overlap graph."""
+    from genoframe.operators.graphs import unitigs
+
+    return unitigs(solid_kmers(spark, tables_dir), km.K)
