@@ -11,13 +11,19 @@ above it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Python workers may not have this package installed: ship this module's
+# functions with the tasks instead of importing them there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
