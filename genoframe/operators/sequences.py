@@ -135,3 +135,46 @@ def base_composition(df: DataFrame, bases: str = "bases") -> DataFrame:
 def restore_input_order(df: DataFrame, order: Sequence[str] = ("bed_path", "line_no")) -> DataFrame:
     """Order extracted sequences as their regions appear in the BED files."""
     return df.orderBy(*order)
+
+
+def region_kmer_counts(
+    regions: DataFrame,
+    genome: DataFrame,
+    k: int,
+    by: Sequence[str],
+    line_width: int = LINE_WIDTH,
+) -> DataFrame:
+    """``(*by, kmer, n)``: k-mers of the bases under each group's regions, windows never crossing regions.
+
+    Rather than cutting every region's sequence, the start positions of full
+    windows (``s .. e-k+1`` of each clipped region) are turned into runs of
+    constant depth per group; each run's bases are extracted once and its
+    windows counted with the depth as weight. Stacked fragments therefore cost
+    one window per genome position instead of one per fragment. Regions
+    shorter than ``k`` (after clipping) count as one short k-mer each.
+    """
+    from genoframe.operators import kmers as km
+    from genoframe.operators.intervals import depth_segments
+
+    by = list(by)
+    lengths = checked_lengths(genome, line_width)
+    located = _bounds(regions.select(*by, "chrom", "start_pos", "end_pos"), lengths)
+    width = F.col("_e") - F.col("_s") + 1
+    starts = located.where(width >= k).select(
+        *by, "chrom", F.col("_s").alias("start_pos"), (F.col("_e") - k + 1).alias("end_pos")
+    )
+    runs = depth_segments(starts, by + ["chrom"]).select(
+        *by, "chrom", F.col("seg_start").alias("start_pos"), (F.col("seg_end") + k - 1).alias("end_pos"), "depth"
+    )
+    run_bases = extract_sequences(runs, genome, line_width)
+    windows = km.explode_kmers(run_bases, k, by + ["depth"], "bases")
+    full = windows.groupBy(*by, "kmer").agg(F.sum("depth").cast("long").alias("n"))
+    short_regions = located.where((width >= 1) & (width < k)).select(
+        *by, "chrom", F.col("_s").alias("start_pos"), F.col("_e").alias("end_pos")
+    )
+    short = (
+        extract_sequences(short_regions, genome, line_width)
+        .groupBy(*by, F.upper("bases").alias("kmer"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return full.unionByName(short).groupBy(*by, "kmer").agg(F.sum("n").cast("long").alias("n"))
