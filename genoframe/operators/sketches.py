@@ -6,7 +6,8 @@ Arrow batch by Arrow batch, so its memory is bounded by the capacity and the
 batch size; the per-task summaries are then merged per group. Misra-Gries
 summaries stay valid under merging: every estimate is below the true count by
 at most ``T / (capacity + 1)``, where ``T`` is the group's total, and never
-above it.
+above it. Merging runs in two levels (buckets of tasks, then the group), so
+no Python worker holds more than a bounded number of summaries.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Buckets of task summaries merged before the final merge per group.
+MERGE_FANIN = 64
+
+
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
     if len(counts) <= capacity:
@@ -59,6 +64,22 @@ def _fold(group: str, item: str, capacity: int):
     return run
 
 
+def _merge_partial(group: str, item: str, capacity: int):
+    """Merge summaries into one summary of the same shape (counters plus a total row)."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = pdf[group].iloc[0]
+        total = int(pdf.loc[pdf[item].isna(), "_t"].sum())
+        counters = _prune(pdf[pdf[item].notna()].groupby(item)["_c"].sum(), capacity)
+        body = pd.DataFrame(
+            {group: key, item: counters.index.astype(str), "_c": counters.to_numpy().astype(np.int64), "_t": np.int64(0)}
+        )
+        tail = pd.DataFrame({group: [key], item: [None], "_c": [np.int64(0)], "_t": [np.int64(total)]})
+        return pd.concat([body, tail], ignore_index=True)
+
+    return run
+
+
 def _merge(group: str, item: str, capacity: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         total = int(pdf.loc[pdf[item].isna(), "_t"].sum())
@@ -87,7 +108,11 @@ def heavy_hitters(
     """
     schema_fold = f"{group} string, {item} string, _c long, _t long"
     folded = df.select(group, item).mapInPandas(_fold(group, item, capacity), schema_fold)
-    merged = folded.groupBy(group).applyInPandas(
+    # Merge the per-task summaries in buckets of tasks first, so no merge group
+    # holds more than MERGE_FANIN summaries' worth of counters per group.
+    bucketed = folded.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANIN)))
+    partial = bucketed.groupBy(group, "_bucket").applyInPandas(_merge_partial(group, item, capacity), schema_fold)
+    merged = partial.groupBy(group).applyInPandas(
         _merge(group, item, capacity), f"{group} string, {item} string, n_est long, total long"
     )
     return merged.where(F.col("n_est") >= F.lit(min_share) * F.col("total"))
