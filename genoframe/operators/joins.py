@@ -35,11 +35,18 @@ def spread(df: DataFrame, factor: int = SPREAD_FACTOR) -> DataFrame:
 
     A small file stored as one Parquet row group scans as a single task, and
     a step that turns each line into a hundred k-mers would then run on one
-    core. When ``df`` has fewer partitions than ``factor`` times the default
-    parallelism it is repartitioned round-robin; a large, already split input
-    is left alone, so no extra shuffle is paid at scale.
+    core. A plain scan is asked for its partition count (which plans but runs
+    nothing) and repartitioned round-robin only when it has fewer than
+    ``factor`` times the default parallelism, so a large, already split input
+    is left alone. An input behind a shuffle has no partition count until it
+    runs (adaptive execution may coalesce it to a few tasks), so it is always
+    repartitioned; that shuffles the input lines once, a small cost next to
+    the exploded rows.
     """
     target = df.sparkSession.sparkContext.defaultParallelism * factor
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan or "AdaptiveSparkPlan" in plan:
+        return df.repartition(target)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
