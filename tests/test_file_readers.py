@@ -61,3 +61,18 @@ def test_sample_read_files(spark):
     assert got == [("s1", 0, ">s1"), ("s1", 1, "ACGT"), ("s2", 0, ">s2"), ("s2", 1, "ACGT")]
     with pytest.raises(FileNotFoundError):
         reads.read_sample_files(spark, d, ["s1", "missing"])
+
+
+def test_bed_text_round_trip(spark, small_dir):
+    from genoframe.plans import intervals
+    from genoframe.sources import bed, sinks
+
+    out = os.path.join(_folder(), "hits")
+    hits = intervals.interval_intersect(spark, small_dir)
+    sinks.write_intervals(hits, out, style="bed")
+    back = bed.bed6_records(bed.read_bed_files(spark, out))
+    cols = ["chrom", "start_pos", "end_pos", "name", "score", "strand"]
+    assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(tuple(r) for r in hits.select(*cols).collect())
+    written = bed.bed6_records(bed.read_bed_files(spark, out)).collect()
+    keys = [(r["chrom"], r["start_pos"]) for r in sorted(written, key=lambda r: (r["bed_path"], r["line_no"]))]
+    assert keys == sorted(keys)
