@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.llm.text import checkpointed, text_or_empty, words_of
+from genoframe.llm.text import checkpointed, let, text_or_empty, words_of, written
 
 ORDER_BITS = 12
 
@@ -33,7 +33,7 @@ def targets_for(sizes: dict, weights: dict, total: float, most: float = 2.0) ->
         fixed |= above
 
 
-def permuted(index: Column, n: Column, *seed: Column, rounds: int = 12) -> Column:
+def permuted(index: Column, n: Column, *seed: Column, rounds: int = 8) -> Column:
     """A pseudorandom permutation of 0 to ``n - 1``, applied to ``index``.
 
     Each round pairs up all indices by a reflection and swaps a pair or leaves
@@ -121,24 +121,28 @@ def mix_sources(
     sized_with = sized.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_src"))).select(
         "row", doc_id, source, "size", "source_size", "target"
     )
-    drawn = spark.range(start).select(
-        F.col("id").alias("place"), permuted(F.col("id"), F.lit(max(start, 1)), F.lit(seed)).alias("_rank")
-    )
-    firsts = sorted({r[4] for r in rows if r[5] > r[4]})
-    owner = F.array_max(F.filter(F.array(*[F.lit(f).cast("long") for f in firsts]), lambda f: f <= F.col("_rank")))
-    nth = F.col("_rank") - F.col("first_slot")
-    with_slots = F.broadcast(plan.where("end_slot > first_slot"))
-    slots = drawn.withColumn("first_slot", owner).join(with_slots, "first_slot").select(
-        F.floor(F.col("place") / shard_blocks).alias("shard"),
-        F.pmod("place", F.lit(shard_blocks)).alias("slot"),
-        F.col("first_slot").alias("_key"),
-        F.floor(nth / F.col("n_blocks")).alias("pass"),
-        permuted(
-            F.pmod(nth, F.col("n_blocks")), F.col("n_blocks"), F.lit(seed), F.col("first_slot"), F.floor(nth / F.col("n_blocks"))
-        ).alias("block"),
+    with_slots = sorted((r[4], r[3]) for r in rows if r[5] > r[4])
+    longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    firsts, counts = longs(f for f, _ in with_slots), longs(n for _, n in with_slots)
+
+    def block_of(rank: Column) -> Column:
+        """The source, named by its first slot, the pass and the block that a rank stands for."""
+        source_at = F.size(F.filter(firsts, lambda f: f <= rank)) - 1
+
+        def place(at: Column) -> Column:
+            nth, n = rank - F.get(firsts, at), F.get(counts, at)
+            mapped = lambda x: permuted(x["within"], x["n"], x["key"])
+            within = F.struct(F.pmod(nth, n).alias("within"), n.alias("n"), (F.lit(seed) + 2 * at + (nth >= n).cast("int")).alias("key"))
+            return F.struct(F.get(firsts, at).alias("_key"), (nth >= n).cast("int").alias("pass"), let(within, mapped).alias("block"))
+
+        return let(source_at, place)
+
+    drawn = spark.range(start).select("id", let(permuted(F.col("id"), F.lit(max(start, 1)), F.lit(-1 - seed)), block_of).alias("_d"))
+    slots = written(
+        drawn.select(F.floor(F.col("id") / shard_blocks).alias("shard"), F.pmod("id", F.lit(shard_blocks)).alias("slot"), "_d.*"), "slots"
     )
     pieces = source_pieces(sized, source, block_words)
-    keyed = pieces.join(with_slots, F.col(source).eqNullSafe(F.col("_src"))).select(
+    keyed = pieces.join(F.broadcast(plan.where("end_slot > first_slot")), F.col(source).eqNullSafe(F.col("_src"))).select(
         F.col("first_slot").alias("_key"), "block", "row", "first_word", "n_words"
     )
     return sized_with, slots.join(keyed, ["_key", "block"]).select("shard", "slot", "row", "pass", "first_word", "n_words")

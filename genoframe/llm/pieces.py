@@ -14,8 +14,10 @@ import hashlib
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,31 @@ REMEMBERED = 1 << 20
 SHORT, NO_PIECE = 64, 1 << 40
 
 
-class PieceEncoder:
-    """Encodes like the library does with the model file at ``path``, for models of the merge type
-    that neither normalise text nor drop white space and that encode unknown characters as bytes."""
+class Vocabulary(NamedTuple):
+    """``ranks`` orders pieces by falling score, so that the lowest merges first; ``bytes`` has the piece of each byte."""
+
+    ids: dict[str, int]
+    ranks: dict[str, int]
+    bytes: list[int]
+    unit: str
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    """The pieces of a model file of the merge type that neither normalises text nor drops white space."""
+    lib = sentencepiece.SentencePieceProcessor(model_file=path)
+    plain = [i for i in range(lib.get_piece_size()) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i) or lib.is_byte(i))]
+    ids = {lib.id_to_piece(i): i for i in plain}
+    ranks = {lib.id_to_piece(i): r for r, i in enumerate(sorted(plain, key=lambda i: -lib.get_score(i)))}
+    return Vocabulary(ids, ranks, [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)], unit_pattern(ids))
 
-    def __init__(self, path: str):
-        import sentencepiece
 
+class PieceEncoder:
+    """Encodes like the sentencepiece library does with the model file at ``path``."""
+
+    def __init__(self, path: str, vocabulary: Vocabulary):
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
-        lib, n = self.library, self.library.get_piece_size()
-        special = {i for i in range(n) if lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i)}
-        bytewise = {i for i in range(n) if lib.is_byte(i)}
-        plain = [i for i in range(n) if i not in special and i not in bytewise]
-        self.ids = {lib.id_to_piece(i): i for i in plain}
-        # Pieces in the order of falling score, so that the lowest rank merges first.
-        self.ranks = {lib.id_to_piece(i): r for r, i in enumerate(sorted(plain, key=lambda i: -lib.get_score(i)))}
-        self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.unit = re.compile(unit_pattern(self.ids))
+        self.ids, self.ranks, self.bytes, unit = vocabulary
+        self.unit = re.compile(unit)
         # The ids of each unit, as decimal numbers joined by commas.
         self.known: dict[str, str] = {}
         self.unchecked: list[str] = []
@@ -166,12 +176,14 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
     """``docs`` with ``ids``, the pieces of each whole text, and ``decoded``, the text they stand for.
 
     A null or empty text has no ids and decodes to an empty text. Begin and end
-    marks are not added. The model file must lie at ``model_path`` on every
-    executor.
+    marks are not added. The model file must lie at ``model_path`` on the
+    driver and on every executor.
     """
 
+    vocabulary = load_vocabulary(model_path)
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_path)
+        encoder = PieceEncoder(model_path, vocabulary)
         for batch in batches:
             ids = [numbers(w) for w in encoder.encode_batch([t or "" for t in batch])]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(i) if i else "" for i in ids]})
@@ -186,8 +198,10 @@ def digest_encodings(docs: DataFrame, model_path: str, text: str = "text") -> Da
     As ``encode_documents``, without moving the ids out of the Python workers.
     """
 
+    vocabulary = load_vocabulary(model_path)
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_path)
+        encoder = PieceEncoder(model_path, vocabulary)
         for batch in batches:
             rows = []
             for written in encoder.encode_batch([t or "" for t in batch]):

@@ -23,14 +23,14 @@ PRIOR = 5.0
 TRUSTED_DOCUMENTS = 20000
 
 
-def sliding(words: Column, n: int) -> Column:
-    """A hash of every run of ``n`` words, in order."""
-    starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)]))
+def runs_of(hashes: Column, shorter: Column, n: int) -> Column:
+    """A hash of every run of ``n`` words in order, from the words' hashes and those of the runs one word shorter."""
+    count = F.greatest(F.size(hashes) - (n - 1), F.lit(0))
+    return F.zip_with(F.slice(shorter, F.lit(1), count), F.slice(hashes, F.lit(n), count), lambda a, b: F.xxhash64(a, b))
 
 
 def repeated_words(runs: Column, n: int) -> Column:
-    """How many words lie in runs of ``n`` words that occur more than once; ``runs`` from ``sliding``."""
+    """How many words lie in runs of ``n`` words that occur more than once; ``runs`` from ``runs_of``."""
     placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def again(s: Column) -> Column:
@@ -42,7 +42,7 @@ def repeated_words(runs: Column, n: int) -> Column:
     return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(total)
 
 
-def text_counts(text: Column, words: Column) -> dict[str, Column]:
+def text_counts(text: Column, words: Column, triples: Column) -> dict[str, Column]:
     plain = text
     for s in SYMBOLS:
         plain = F.replace(plain, F.lit(s), F.lit(""))
@@ -52,14 +52,18 @@ def text_counts(text: Column, words: Column) -> dict[str, Column]:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.length(text) - F.length(plain),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": let(sliding(words, 3), lambda r: repeated_words(r, 3)),
+        "n_repeat_words": let(triples, lambda r: repeated_words(r, 3)),
     }
     return {name: c.cast("long") for name, c in counts.items()}
 
 
-def buckets_of(words: Column) -> Column:
-    hashed = F.concat(F.transform(words, lambda w: F.xxhash64(w)), sliding(words, 2))
-    return F.transform(hashed, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def with_runs(words: Column, body) -> Column:
+    """``body`` of the hashes of single words and of word pairs."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: let(runs_of(one, one, 2), lambda two: body(one, two)))
+
+
+def bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(BUCKETS - 1).cast("int")
 
 
 def target_weights(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> list[float]:
@@ -71,11 +75,11 @@ def target_weights(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str)
     ids = trusted.toDF("_id").where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS)
     flagged = docs.select(doc_id, text).join(F.broadcast(ids), F.col(doc_id) == F.col("_id"), "left")
     grams = flagged.select(
-        F.col("_id").isNotNull().cast("int").alias("_t"), F.explode(let(words_of(text_or_empty(text)), buckets_of)).alias("bucket")
+        F.col("_id").isNotNull().cast("int").alias("_t"), F.explode(with_runs(words_of(text_or_empty(text)), F.concat)).alias("gram")
     )
     corpus, target = [0] * BUCKETS, [0] * BUCKETS
-    for bucket, n, t in grams.groupBy("bucket").agg(F.count(F.lit(1)), F.sum("_t")).collect():
-        corpus[bucket], target[bucket] = n, t
+    for at, n, t in grams.groupBy(bucket(F.col("gram"))).agg(F.count(F.lit(1)), F.sum("_t")).collect():
+        corpus[at], target[at] = n, t
     share = sum(target) / max(1, sum(corpus))
     return [math.log((t + PRIOR) / (n * share + PRIOR)) for n, t in zip(corpus, target)]
 
@@ -100,9 +104,13 @@ def judge_quality(
     kept_columns = [c for c in docs.columns if c not in own]
 
     def measured(words: Column) -> Column:
-        total = lambda b: F.aggregate(b, F.lit(0.0), lambda a, x: a + F.get(weights, x)) / F.greatest(F.size(b), F.lit(1))
-        counts = text_counts(text_or_empty(text), words)
-        return F.struct(*[c.alias(k) for k, c in counts.items()], let(buckets_of(words), total).alias("score"))
+        def struct(one: Column, two: Column) -> Column:
+            total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, bucket(g)))
+            score = (total(one) + total(two)) / F.greatest(F.size(one) + F.size(two), F.lit(1))
+            counts = text_counts(text_or_empty(text), words, runs_of(one, two, 3))
+            return F.struct(*[c.alias(k) for k, c in counts.items()], score.alias("score"))
+
+        return with_runs(words, struct)
 
     judged = docs.select(*kept_columns, let(words_of(text_or_empty(text)), measured).alias("_q")).select(*kept_columns, "_q.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
