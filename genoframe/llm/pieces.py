@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Units whose encoding a task remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+PART = 200
 # Up to this length a search through the agenda is faster than a heap.
 SHORT, NO_PIECE = 64, 1 << 40
 
@@ -172,6 +174,13 @@ def unit_pattern(pieces) -> str:
     return f"{marked}{SPACE}*[^{group(marks | alone)}{SPACE}]+|[{group(alone)}]|{SPACE}+"
 
 
+def parts_of(batches: Iterator[pd.Series]) -> Iterator[list[str]]:
+    """The texts of all batches, ``PART`` at a time, so that few are held as numbers at once."""
+    for batch in batches:
+        for start in range(0, len(batch), PART):
+            yield [t or "" for t in batch.iloc[start : start + PART]]
+
+
 def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the pieces of each whole text, and ``decoded``, the text they stand for.
 
@@ -184,9 +193,10 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model_path, vocabulary)
-        for batch in batches:
-            ids = [numbers(w) for w in encoder.encode_batch([t or "" for t in batch])]
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(i) if i else "" for i in ids]})
+        for texts in parts_of(batches):
+            ids = [numbers(w) for w in encoder.encode_batch(texts)]
+            decoded = [encoder.library.decode(i) if i else "" for i in ids]
+            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "decoded": decoded})
 
     made = F.pandas_udf(run, "ids array<int>, decoded string")(F.col(text))
     return docs.withColumn("_m", made).select(*docs.columns, "_m.ids", "_m.decoded")
@@ -202,9 +212,9 @@ def digest_encodings(docs: DataFrame, model_path: str, text: str = "text") -> Da
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model_path, vocabulary)
-        for batch in batches:
+        for texts in parts_of(batches):
             rows = []
-            for written in encoder.encode_batch([t or "" for t in batch]):
+            for written in encoder.encode_batch(texts):
                 ids = numbers(written)
                 decoded = encoder.library.decode(ids) if ids else ""
                 rows.append((len(ids), hashlib.sha256(written.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
