@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.sources.fs import scratch_dir
+from genoframe.sources.fs import checkpointed
 
 
 def internal_links(nodes: DataFrame, k: int) -> DataFrame:
@@ -34,16 +34,9 @@ def internal_links(nodes: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        scratch_dir(df.sparkSession, "graph")
-    return df.checkpoint()
-
-
 def _jump_to_tail(nodes: DataFrame) -> tuple[DataFrame, int]:
     """``(kmer, nxt, d, tail)`` after pointer jumping until only cycle nodes still have ``nxt``."""
-    state = _checkpointed(
+    state = checkpointed(
         nodes.select(
             "kmer",
             F.col("succ").alias("nxt"),
@@ -57,7 +50,7 @@ def _jump_to_tail(nodes: DataFrame) -> tuple[DataFrame, int]:
             F.col("kmer").alias("nxt"), F.col("nxt").alias("_n2"), F.col("d").alias("_d2"), F.col("tail").alias("_t2")
         )
         step = state.join(other, "nxt", "left")
-        state = _checkpointed(
+        state = checkpointed(
             step.select(
                 "kmer",
                 F.when(F.col("nxt").isNotNull(), F.col("_n2")).alias("nxt"),
@@ -74,10 +67,10 @@ def _jump_to_tail(nodes: DataFrame) -> tuple[DataFrame, int]:
 
 def _cycle_minimum(cycle: DataFrame, rounds: int) -> DataFrame:
     """``(kmer, mn)``: the smallest k-mer of each node's cycle."""
-    state = _checkpointed(cycle.select("kmer", F.col("succ").alias("nxt"), F.least("kmer", "succ").alias("mn")))
+    state = checkpointed(cycle.select("kmer", F.col("succ").alias("nxt"), F.least("kmer", "succ").alias("mn")))
     for _ in range(rounds):
         other = state.select(F.col("kmer").alias("nxt"), F.col("nxt").alias("_n2"), F.col("mn").alias("_m2"))
-        state = _checkpointed(
+        state = checkpointed(
             state.join(other, "nxt").select("kmer", F.col("_n2").alias("nxt"), F.least("mn", "_m2").alias("mn"))
         )
     return state.select("kmer", "mn")
@@ -87,7 +80,7 @@ def unitigs(nodes: DataFrame, k: int) -> DataFrame:
     """``(first_kmer, unitig, n_kmers)`` for the maximal unbranched paths of the node set."""
     nodes = nodes.select("kmer").distinct()
     links = internal_links(nodes, k)
-    graph = _checkpointed(nodes.join(links, "kmer", "left"))
+    graph = checkpointed(nodes.join(links, "kmer", "left"))
     state, open_nodes = _jump_to_tail(graph)
     if open_nodes:
         in_cycle = graph.join(state.where(F.col("nxt").isNotNull()).select("kmer"), "kmer", "left_semi")

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.bed import floor_div, overlaps
-from genoframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Cell size of the overlap join; fragments and targets span one or two cells.
 JOIN_BIN_SIZE = 1000
@@ -44,7 +43,6 @@ def overlap_pairs(
     a: DataFrame,
     b: DataFrame,
     bin_size: int = JOIN_BIN_SIZE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     how: str = "inner",
 ) -> DataFrame:
     """Every overlapping pair of an A row and a B row, each pair once.
@@ -59,12 +57,10 @@ def overlap_pairs(
     b_cells = bp.withColumn(
         "_b_bin", F.explode(F.sequence(floor_div(F.col("b_start_pos"), g), floor_div(F.col("b_end_pos"), g)))
     )
-    b_side, small = broadcast_if_small(b_cells, broadcast_rows)
+    b_side = b_cells
     span = bp.groupBy("b_chrom").agg(
         floor_div(F.min("b_start_pos"), g).alias("_lo"), floor_div(F.max("b_end_pos"), g).alias("_hi")
     )
-    if small:
-        span = F.broadcast(span)
     a_valid = a.where(F.col("start_pos") <= F.col("end_pos"))
     if how == "inner":
         a_span = a_valid.join(span, a_valid["chrom"] == span["b_chrom"], "inner")
@@ -72,7 +68,8 @@ def overlap_pairs(
         a_span = a.join(span, (a["chrom"] == span["b_chrom"]) & (a["start_pos"] <= a["end_pos"]), "left")
     lo = F.greatest(floor_div(F.col("start_pos"), g), F.col("_lo"))
     hi = F.least(floor_div(F.col("end_pos"), g), F.col("_hi"))
-    cells = F.when(lo <= hi, F.sequence(lo, hi))
+    # Without a span there is nothing to overlap on the chromosome, and no cell to list.
+    cells = F.when(F.col("_lo").isNotNull() & (lo <= hi), F.sequence(lo, hi))
     a_cells = a_span.drop("b_chrom").withColumn("_bin", F.explode_outer(cells) if how != "inner" else F.explode(cells))
     a_cells = a_cells.drop("_lo", "_hi")
     cond = (
@@ -88,7 +85,6 @@ def overlapping(
     a: DataFrame,
     b: DataFrame,
     bin_size: int = JOIN_BIN_SIZE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """A rows that overlap at least one B row (a semi join).
 
@@ -99,13 +95,11 @@ def overlapping(
     bp = _prefixed(b.select("chrom", "start_pos", "end_pos").where(F.col("start_pos") <= F.col("end_pos")))
     b_cells = bp.withColumn(
         "_b_bin", F.explode(F.sequence(floor_div(F.col("b_start_pos"), g), floor_div(F.col("b_end_pos"), g)))
-    ).drop("b_chrom_unused")
-    b_side, small = broadcast_if_small(b_cells, broadcast_rows)
+    )
+    b_side = b_cells
     span = bp.groupBy("b_chrom").agg(
         floor_div(F.min("b_start_pos"), g).alias("_lo"), floor_div(F.max("b_end_pos"), g).alias("_hi")
     )
-    if small:
-        span = F.broadcast(span)
     a_valid = a.where(F.col("start_pos") <= F.col("end_pos"))
     a_span = a_valid.join(span, a_valid["chrom"] == span["b_chrom"], "inner").drop("b_chrom")
     lo = F.greatest(floor_div(F.col("start_pos"), g), F.col("_lo"))

@@ -1,30 +1,8 @@
-"""Join helpers: broadcast only behind a size check."""
+"""Spreading small inputs before steps that multiply rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows broadcast to every task. A few million narrow rows
-# stay well under the default broadcast memory budget.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``.
-
-    Otherwise ``df`` is returned unchanged and the join shuffles both sides;
-    adaptive execution then splits skewed partitions.
-    """
-    if fits(df, max_rows):
-        return F.broadcast(df), True
-    return df, False
-
 
 # Tasks per core wanted before a step that multiplies rows (k-mer windows).
 SPREAD_FACTOR = 4

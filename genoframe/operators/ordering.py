@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.bed import floor_div
+from genoframe.sources.fs import checkpointed
 
 DEFAULT_BLOCK = 1 << 16
 
@@ -108,26 +109,21 @@ def next_position(
 def global_rank(df: DataFrame, order_cols: Sequence, out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row in a total order.
 
-    The rows are range-partitioned and sorted by ``order_cols``; a row's rank is
-    the number of rows in earlier partitions plus its position within its own
-    partition. No task sees more than one sorted partition. Ties must be broken
-    by ``order_cols`` for the ranks to be repeatable.
+    The rows are sorted over range partitions and written once to the session's
+    checkpoint folder, each with its place. A row's rank is the number of rows
+    in earlier partitions plus its position in its own, both taken from what was
+    written: sorting again could draw the partitions elsewhere. Ties must be
+    broken by ``order_cols`` for the ranks to be repeatable.
     """
-    ordered = df.orderBy(*order_cols).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    placed = checkpointed(df.orderBy(*order_cols).withColumn("_place", F.monotonically_increasing_id()))
+    # The upper bits of a place number its partition, the lower 33 the row in it.
+    ordered = placed.withColumn("_part", F.shiftright("_place", 33))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy("_seq")
-    return (
-        ordered.withColumn("_r", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.col("_r"))
-        .drop("_part", "_seq", "_offset", "_r")
-    )
+    offsets = sizes.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # One row for each partition.
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(out, F.col("_offset") + F.col("_place")).drop("_part", "_place", "_offset")
 
 
 def running_extreme(

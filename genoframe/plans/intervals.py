@@ -367,6 +367,19 @@ GROUP BY bed_path, line_no
 """
 
 
+def closest_target_strand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`closest_target`, among the targets on the fragment's strand; ``.`` is no strand."""
+    # A chromosome's two strands are two sequences of their own.
+    stranded = lambda df: df.where(F.col("strand").isin("+", "-")).withColumn("chrom", F.concat("strand", "chrom"))
+    a, b = fragments(spark, tables_dir), targets(spark, tables_dir)
+    return iv.closest(stranded(a), stranded(b), ["bed_path", "line_no"])
+
+
+CLOSEST_TARGET_STRAND_SQL = CLOSEST_TARGET_SQL.replace(
+    "a.chrom = b.chrom", "a.chrom = b.chrom AND a.strand = b.strand AND a.strand IN ('+', '-')"
+)
+
+
 def sample_overlap_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaccard similarity of every pair of sample BED files by the genome positions they cover."""
     from genoframe.operators import similarity as sim

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from genoframe.functions.text import SHORT_READ_LENGTH
 from genoframe.operators import kmers as km
 from genoframe.operators import similarity as sim
-from genoframe.operators.joins import broadcast_if_small
 from genoframe.operators.sketches import heavy_hitters
 from genoframe.plans.sql_common import SHORT_READ_KMER_COUNTS_SQL, SHORT_READ_KMERS_SQL
 from genoframe.sources import reads, tables
@@ -38,9 +37,12 @@ def short_read_counts(spark: SparkSession, tables_dir: str, k: int = km.K) -> Da
 
 def kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sample 11-mer counts of short read lines, kept when seen more than twice."""
-    return km.count_kmers(
-        read_lines_of(spark, tables_dir), k=km.K, threshold=THRESHOLD, max_length=SHORT_READ_LENGTH
-    )
+    return frequent_kmers_of(read_lines_of(spark, tables_dir))
+
+
+def frequent_kmers_of(lines: DataFrame) -> DataFrame:
+    """11-mer counts per ``sample_id`` of short lines, kept when seen more than twice."""
+    return km.count_kmers(lines, k=km.K, threshold=THRESHOLD, max_length=SHORT_READ_LENGTH)
 
 
 FREQUENT_SHORT_READ_KMERS_SQL = f"SELECT * FROM ({SHORT_READ_KMER_COUNTS_SQL}) WHERE n > 2"
@@ -101,7 +103,7 @@ def donor_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     m = tables.load_table(spark, tables_dir, tables.SAMPLE_MANIFEST)
     donors = m.select(F.col("donor_id"), F.col("sample_uuid").alias("sample_id")).distinct()
-    side, _ = broadcast_if_small(donors)
+    side = donors
     per_sample = short_read_counts(spark, tables_dir)
     return (
         per_sample.join(side, "sample_id")
@@ -119,6 +121,54 @@ GROUP BY donor_id, kmer HAVING sum(n) > 2
 """
 
 
+def case_control_kmers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 11-mer of A, C, G and T, how many case and control samples contain it, and the chi-square of the two.
+
+    Samples without a phenotype, or with both, take no part.
+    """
+    m = tables.load_table(spark, tables_dir, tables.SAMPLE_MANIFEST).where(F.col("phenotype").isin("case", "control"))
+    labels = (
+        m.groupBy(F.col("sample_uuid").alias("sample_id"))
+        .agg(F.min("phenotype").alias("phenotype"), F.max("phenotype").alias("_other"))
+        .where("phenotype = _other")
+        .select("sample_id", (F.col("phenotype") == "case").cast("long").alias("is_case"))
+    )
+    lines = read_lines_of(spark, tables_dir)
+    cases, samples = lines.select("sample_id").distinct().join(labels, "sample_id").agg(F.sum("is_case"), F.count(F.lit(1))).first()
+    cases = cases or 0
+    found = km.explode_kmers(km.keep_sequence_lines(lines), keep_short=False).distinct().where(~F.col("kmer").rlike("[^ACGT]"))
+    counts = found.join(labels, "sample_id").groupBy("kmer").agg(F.sum("is_case").alias("a"), F.count(F.lit(1)).alias("n"))
+    a, b, n = F.col("a").cast("double"), F.col("b").cast("double"), F.col("n").cast("double")
+    # Both factors change sign when the labels are swapped, and the square doesn't.
+    difference = a * (samples - cases - b) - b * (cases - a)
+    divisor = F.lit(float(cases * (samples - cases))) * n * (samples - n)
+    return counts.withColumn("b", F.col("n") - F.col("a")).select(
+        "kmer",
+        F.col("a").alias("case_samples"),
+        F.col("b").alias("control_samples"),
+        F.when(divisor != 0, samples * difference * difference / divisor).alias("chi_square"),
+    )
+
+
+CASE_CONTROL_KMERS_SQL = r"""
+WITH l AS (SELECT sample_uuid AS sample_id, min(phenotype) AS p FROM sample_manifest WHERE phenotype IN ('case', 'control')
+           GROUP BY 1 HAVING count(DISTINCT phenotype) = 1),
+r AS (SELECT regexp_replace(file_name, '\.fa$', '') AS sample_id, upper(line) AS s FROM sample_reads
+      WHERE NOT regexp_matches(line, '^[@+;!~]') AND NOT regexp_matches(line, '^[\x00-\x20]*>')),
+z AS (SELECT count(*) FILTER (p = 'case')::DOUBLE AS cases, count(*) FILTER (p = 'control')::DOUBLE AS controls
+      FROM l WHERE sample_id IN (SELECT regexp_replace(file_name, '\.fa$', '') FROM sample_reads)),
+k AS (SELECT DISTINCT sample_id, substr(s, i, 11) AS kmer
+      FROM (SELECT sample_id, s, unnest(generate_series(1, length(s) - 10)) AS i FROM r WHERE length(s) >= 11)),
+c AS (SELECT kmer, count(*) FILTER (p = 'case') AS a, count(*) FILTER (p = 'control') AS b
+      FROM k JOIN l USING (sample_id) WHERE NOT regexp_matches(kmer, '[^ACGT]') GROUP BY 1)
+SELECT kmer, c.a::BIGINT AS case_samples, c.b::BIGINT AS control_samples,
+       CASE WHEN z.cases * z.controls * (c.a + c.b) * (z.cases + z.controls - c.a - c.b) <> 0
+            THEN (z.cases + z.controls) * pow(c.a * (z.controls - c.b) - c.b * (z.cases - c.a), 2)
+                 / (z.cases * z.controls * (c.a + c.b) * (z.cases + z.controls - c.a - c.b)) END AS chi_square
+FROM c, z
+"""
+
+
 def sample_kmer_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Jaccard similarity of every pair of samples sharing an 11-mer."""
     counts = short_read_counts(spark, tables_dir).select("sample_id", "kmer")

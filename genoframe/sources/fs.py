@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -85,3 +85,11 @@ def scratch_dir(spark: SparkSession, prefix: str = "genoframe") -> str:
     path = f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     mkdirs(spark, path)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read from there."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        scratch_dir(spark)
+    return df.checkpoint()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 GENOME_FASTA = "genome_fasta"
 PANEL_BED = "panel_bed"
 SAMPLE_BED = "sample_bed"
+DEEP_BED = "deep_bed"
 SAMPLE_MANIFEST = "sample_manifest"
 SAMPLE_READS = "sample_reads"
 DOCUMENTS = "documents"

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("genome_fasta", "panel_bed", "sample_bed", "sample_manifest", "sample_reads", "documents")
+TABLES = ("genome_fasta", "panel_bed", "sample_bed", "deep_bed", "sample_manifest", "sample_reads", "documents")
 
 
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
