@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import math
 import os
@@ -53,3 +54,16 @@ def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str, columns: list
     for g, w in zip(got, want):
         assert g == w, f"row {g} != expected {w}"
     return len(got)
+
+
+@contextlib.contextmanager
+def broadcasts(spark, allowed: bool):
+    """Joins inside may broadcast a side, or must shuffle both."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names if not allowed else []:
+        spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        for name in names if not allowed else []:
+            spark.conf.unset(name)

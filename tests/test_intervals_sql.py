@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, duck_for
+from oracle import assert_same_rows, broadcasts, duck_for
 from genoframe.operators import intervals as iv
 from genoframe.plans import intervals
 
@@ -56,8 +56,8 @@ def test_pairs_do_not_depend_on_bin_size(spark, small_dir):
     a, b = fragments(spark, small_dir), targets(spark, small_dir)
     counts = {g: iv.overlap_pairs(a, b, bin_size=g).count() for g in (3, 100, 1000, 10**7)}
     assert len(set(counts.values())) == 1, counts
-    shuffled = iv.overlap_pairs(a, b, broadcast_rows=0).count()
-    assert shuffled == counts[100]
+    with broadcasts(spark, False):
+        assert iv.overlap_pairs(a, b).count() == counts[100]
 
 
 def test_no_python_or_cartesian_in_plan(spark, small_dir):

@@ -4,6 +4,7 @@ import collections
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from oracle import broadcasts
 
 from genoframe.operators import intervals as iv
 from genoframe.operators import kmers as km
@@ -29,10 +30,8 @@ def test_overlap_pairs_equal_brute_force(spark, a, b, bin_size, shuffled):
     schema = "bed_path string, line_no long, chrom string, start_pos long, end_pos long"
     da = spark.createDataFrame([("a", i, c, s, e) for i, (c, s, e) in enumerate(a)], schema)
     db = spark.createDataFrame([("b", i, c, s, e) for i, (c, s, e) in enumerate(b)], schema)
-    got = sorted(
-        (r["line_no"], r["b_line_no"])
-        for r in iv.overlap_pairs(da, db, bin_size=bin_size, broadcast_rows=0 if shuffled else 10**6).collect()
-    )
+    with broadcasts(spark, not shuffled):
+        got = sorted((r["line_no"], r["b_line_no"]) for r in iv.overlap_pairs(da, db, bin_size=bin_size).collect())
     want = sorted(
         (i, j)
         for i, (ca, sa, ea) in enumerate(a)
