@@ -38,12 +38,13 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact floor division of a long column by a positive constant."""
-    if divisor < 1:
-        raise ValueError(f"divisor must be >= 1, got {divisor}")
-    d = F.lit(divisor).cast("long")
-    return F.call_function("div", value - F.pmod(value, d), d)
+def floor_div(value: Column, divisor: int | Column) -> Column:
+    """Exact floor division of a long column by a positive divisor."""
+    if isinstance(divisor, int):
+        if divisor < 1:
+            raise ValueError(f"divisor must be >= 1, got {divisor}")
+        divisor = F.lit(divisor).cast("long")
+    return F.call_function("div", value, divisor) - F.when(value % divisor < 0, 1).otherwise(0)
 
 
 def overlaps(start1: Column, end1: Column, start2: Column, end2: Column) -> Column:

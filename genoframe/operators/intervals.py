@@ -1,29 +1,30 @@
 """Interval operators: grid binning, overlap joins and per-interval reductions.
 
 Spark has no range join, so overlap joins are equi-joins on
-``(chrom, grid cell)`` with the closed-interval overlap test as a residual
-condition. Each interval is copied to every cell it touches; a pair is kept
-only in the cell holding the larger of the two starts, so it is emitted once
-whatever the cell size. Results never depend on ``bin_size``; it only trades
-copies of long intervals against rows per join key.
-
-The target side (B) is broadcast when its row count is within a checked
-limit, which removes the shuffle of the large side and with it the skew of
-crowded loci. Otherwise both sides shuffle on ``(chrom, cell)`` and adaptive
-execution splits skewed partitions. Cells of A are clipped to the span of B on
-the same chromosome, so an A interval with a huge end is never expanded past
-the last target.
+``(chrom, level, cell)`` with the closed-interval overlap test as a residual
+condition. Levels are grids of ever wider cells; an interval's own level is the
+lowest whose cells are at least as wide as itself, where it touches two cells at
+most. A pair meets at the higher of its two own levels, in the cell that holds
+the larger start, so it is emitted once. A chromosome-long target therefore
+costs a few rows and not one for every thousand bases.
+
+B, the target side, is copied to all levels from its own upwards; A only to its
+own and to higher ones that some target of the chromosome has as its own. Pass
+the smaller table as B. Results never depend on ``bin_size``, the narrowest
+cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.bed import floor_div, overlaps
 
-# Cell size of the overlap join; fragments and targets span one or two cells.
+# Narrowest cells of the overlap join; most fragments and targets fit in one or two.
 JOIN_BIN_SIZE = 1000
+# Each level's cells are so many times wider than those below; the top level has a single cell.
+LEVEL_FACTOR, TOP_LEVEL = 32, 5
 
 
 def bin_intervals(df: DataFrame, bin_size: int = 100, out: str = "bin") -> DataFrame:
@@ -35,8 +36,53 @@ def bin_intervals(df: DataFrame, bin_size: int = 100, out: str = "bin") -> DataF
     return df.where(F.col("start_pos") <= F.col("end_pos")).withColumn(out, F.explode(F.sequence(lo, hi)))
 
 
-def _prefixed(b: DataFrame, prefix: str = "b_") -> DataFrame:
-    return b.select(*[F.col(c).alias(prefix + c) for c in b.columns])
+def _own_level(start: Column, end: Column, bin_size: int) -> Column:
+    """The lowest level whose cells are wider than ``end - start``."""
+    span = F.try_subtract(end, start)
+    level = F.lit(TOP_LEVEL)
+    for i in reversed(range(TOP_LEVEL)):
+        level = F.when(span < bin_size * LEVEL_FACTOR**i, i).otherwise(level)
+    return level
+
+
+def _cells(start: Column, end: Column, level: Column, bin_size: int) -> Column:
+    return F.sequence(_cell(start, level, bin_size), _cell(end, level, bin_size))
+
+
+def _cell(pos: Column, level: Column, bin_size: int) -> Column:
+    widths = F.array(*[F.lit(bin_size * LEVEL_FACTOR**i).cast("long") for i in range(TOP_LEVEL)])
+    return F.when(level < TOP_LEVEL, floor_div(pos, F.get(widths, level))).otherwise(F.lit(0).cast("long"))
+
+
+def _celled(a: DataFrame, b: DataFrame, bin_size: int, how: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides copied to their cells, and the condition under which two copies are an overlap.
+
+    B's columns get the prefix ``b_``; the cells are in ``_level, _cell`` and
+    ``_b_level, _b_cell``.
+    """
+    start, end = F.col("b_start_pos"), F.col("b_end_pos")
+    valid = b.where(F.col("start_pos") <= F.col("end_pos")).select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
+    own = valid.withColumn("_b_own", _own_level(start, end, bin_size))
+    b_cells = own.withColumn("_b_level", F.explode(F.sequence("_b_own", F.lit(TOP_LEVEL)))).withColumn(
+        "_b_cell", F.explode(_cells(start, end, F.col("_b_level"), bin_size))
+    )
+    levels = own.groupBy(F.col("b_chrom").alias("_chrom")).agg(F.collect_set("_b_own").alias("_owned"))
+    levels = levels.select("_chrom", "_owned", F.explode(F.sequence(F.array_min("_owned"), F.lit(TOP_LEVEL))).alias("_level"))
+
+    start, end = F.col("start_pos"), F.col("end_pos")
+    a_own = (a.where(start <= end) if how == "inner" else a).withColumn("_own", _own_level(start, end, bin_size))
+    wanted = (F.col("_level") == F.col("_own")) | ((F.col("_level") > F.col("_own")) & F.array_contains("_owned", F.col("_level")))
+    # A few rows for each chromosome.
+    placed = a_own.join(F.broadcast(levels), (F.col("chrom") == F.col("_chrom")) & (start <= end) & wanted, how)
+    cells = F.when(F.col("_level").isNotNull(), _cells(start, end, F.col("_level"), bin_size))
+    a_cells = placed.withColumn("_cell", F.explode(cells) if how == "inner" else F.explode_outer(cells)).drop("_chrom", "_owned")
+    meet = (
+        (F.col("chrom") == F.col("b_chrom"))
+        & (F.col("_level") == F.col("_b_level"))
+        & (F.col("_cell") == F.col("_b_cell"))
+        & overlaps(start, end, F.col("b_start_pos"), F.col("b_end_pos"))
+    )
+    return a_cells, b_cells, meet
 
 
 def overlap_pairs(
@@ -52,33 +98,11 @@ def overlap_pairs(
     without a partner keeps null B columns; it may then appear once per cell it
     touches, so callers reduce by an A key.
     """
-    g = bin_size
-    bp = _prefixed(b.where(F.col("start_pos") <= F.col("end_pos")))
-    b_cells = bp.withColumn(
-        "_b_bin", F.explode(F.sequence(floor_div(F.col("b_start_pos"), g), floor_div(F.col("b_end_pos"), g)))
-    )
-    b_side = b_cells
-    span = bp.groupBy("b_chrom").agg(
-        floor_div(F.min("b_start_pos"), g).alias("_lo"), floor_div(F.max("b_end_pos"), g).alias("_hi")
-    )
-    a_valid = a.where(F.col("start_pos") <= F.col("end_pos"))
-    if how == "inner":
-        a_span = a_valid.join(span, a_valid["chrom"] == span["b_chrom"], "inner")
-    else:
-        a_span = a.join(span, (a["chrom"] == span["b_chrom"]) & (a["start_pos"] <= a["end_pos"]), "left")
-    lo = F.greatest(floor_div(F.col("start_pos"), g), F.col("_lo"))
-    hi = F.least(floor_div(F.col("end_pos"), g), F.col("_hi"))
-    # Without a span there is nothing to overlap on the chromosome, and no cell to list.
-    cells = F.when(F.col("_lo").isNotNull() & (lo <= hi), F.sequence(lo, hi))
-    a_cells = a_span.drop("b_chrom").withColumn("_bin", F.explode_outer(cells) if how != "inner" else F.explode(cells))
-    a_cells = a_cells.drop("_lo", "_hi")
-    cond = (
-        (a_cells["chrom"] == b_side["b_chrom"])
-        & (a_cells["_bin"] == b_side["_b_bin"])
-        & overlaps(a_cells["start_pos"], a_cells["end_pos"], b_side["b_start_pos"], b_side["b_end_pos"])
-        & (a_cells["_bin"] == floor_div(F.greatest(a_cells["start_pos"], b_side["b_start_pos"]), g))
+    a_cells, b_cells, meet = _celled(a, b, bin_size, how)
+    once = (F.col("_level") == F.greatest("_own", "_b_own")) & (
+        F.col("_cell") == _cell(F.greatest("start_pos", "b_start_pos"), F.col("_level"), bin_size)
     )
-    return a_cells.join(b_side, cond, how).drop("_bin", "_b_bin")
+    return a_cells.join(b_cells, meet & once, how).drop("_own", "_level", "_cell", "_b_own", "_b_level", "_b_cell")
 
 
 def overlapping(
@@ -91,26 +115,8 @@ def overlapping(
     A row is returned once per grid cell in which it has a partner, so callers
     de-duplicate by an A key; only B's coordinates are read.
     """
-    g = bin_size
-    bp = _prefixed(b.select("chrom", "start_pos", "end_pos").where(F.col("start_pos") <= F.col("end_pos")))
-    b_cells = bp.withColumn(
-        "_b_bin", F.explode(F.sequence(floor_div(F.col("b_start_pos"), g), floor_div(F.col("b_end_pos"), g)))
-    )
-    b_side = b_cells
-    span = bp.groupBy("b_chrom").agg(
-        floor_div(F.min("b_start_pos"), g).alias("_lo"), floor_div(F.max("b_end_pos"), g).alias("_hi")
-    )
-    a_valid = a.where(F.col("start_pos") <= F.col("end_pos"))
-    a_span = a_valid.join(span, a_valid["chrom"] == span["b_chrom"], "inner").drop("b_chrom")
-    lo = F.greatest(floor_div(F.col("start_pos"), g), F.col("_lo"))
-    hi = F.least(floor_div(F.col("end_pos"), g), F.col("_hi"))
-    a_cells = a_span.where(lo <= hi).withColumn("_bin", F.explode(F.sequence(lo, hi))).drop("_lo", "_hi")
-    cond = (
-        (a_cells["chrom"] == b_side["b_chrom"])
-        & (a_cells["_bin"] == b_side["_b_bin"])
-        & overlaps(a_cells["start_pos"], a_cells["end_pos"], b_side["b_start_pos"], b_side["b_end_pos"])
-    )
-    return a_cells.join(b_side, cond, "left_semi").drop("_bin")
+    a_cells, b_cells, meet = _celled(a, b.select("chrom", "start_pos", "end_pos"), bin_size, "inner")
+    return a_cells.join(b_cells, meet, "left_semi").drop("_own", "_level", "_cell")
 
 
 def distinct_intervals(df: DataFrame) -> DataFrame:
@@ -123,48 +129,26 @@ def intersect(a: DataFrame, b: DataFrame, bin_size: int = JOIN_BIN_SIZE) -> Data
     return distinct_intervals(overlapping(a, b, bin_size))
 
 
-def sort_intervals(df: DataFrame) -> DataFrame:
-    """Order by chromosome as binary text (chr10 before chr2), then start, then the rest."""
-    rest = [c for c in ("end_pos", "name", "score", "strand") if c in df.columns]
-    return df.orderBy("chrom", "start_pos", *rest)
-
-
-def _events(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Pre-aggregated boundary events of closed intervals on a doubled axis.
-
-    A start ``s`` becomes position ``2s`` and an end ``e`` position ``2e + 1``,
-    so at equal coordinates a start comes after an end's predecessor and
-    intervals that merely touch (``e + 1 = s``) leave a gap between them.
-    """
-    valid = df.where(F.col("start_pos") <= F.col("end_pos"))
-    starts = valid.select(*keys, (F.col("start_pos") * 2).alias("pos"), F.lit(1).alias("d"), F.lit(1).alias("ns"))
-    ends = valid.select(*keys, (F.col("end_pos") * 2 + 1).alias("pos"), F.lit(-1).alias("d"), F.lit(0).alias("ns"))
-    return (
-        starts.unionByName(ends)
-        .groupBy(*keys, "pos")
-        .agg(F.sum("d").cast("long").alias("d"), F.sum("ns").cast("long").alias("ns"))
-    )
-
-
 def merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
     """Merge overlapping intervals per ``keys`` into disjoint ``(start_pos, end_pos, n_fragments)``.
 
     Intervals sharing a position join, transitively; touching ones stay apart.
-    Boundary events are counted per position before any shuffle, so a pile-up
-    of identical fragments is one event row, and the running depth is a
-    blocked scan (:func:`genoframe.operators.ordering.running_sums`).
+    Starts and ends are counted per position before any shuffle, so a pile-up
+    of identical fragments is one row, and the running depth is a blocked scan
+    (:func:`genoframe.operators.ordering.running_sums`). A position with a start
+    or an end lies in exactly one merged interval, which opens where no earlier
+    interval reaches.
     """
     from genoframe.operators.ordering import running_sums
 
-    depth = running_sums(_events(df, keys), keys, "pos", ["d"])
-    flagged = depth.withColumn(
-        "opens", ((F.col("d_cum") - F.col("d") == 0) & (F.col("d_cum") > 0)).cast("long")
-    )
-    runs = running_sums(flagged, keys, "pos", ["opens"])
-    return runs.groupBy(*keys, "opens_cum").agg(
-        F.call_function("div", F.min("pos"), F.lit(2)).alias("start_pos"),
-        F.call_function("div", F.max("pos") - 1, F.lit(2)).alias("end_pos"),
-        F.sum("ns").cast("long").alias("n_fragments"),
+    valid = df.where(F.col("start_pos") <= F.col("end_pos"))
+    starts = valid.select(*keys, F.col("start_pos").alias("pos"), F.lit(1).alias("d"), F.lit(1).alias("n"))
+    ends = valid.select(*keys, F.col("end_pos").alias("pos"), F.lit(-1).alias("d"), F.lit(0).alias("n"))
+    events = starts.unionByName(ends).groupBy(*keys, "pos").agg(F.sum("d").alias("d"), F.sum("n").alias("n"))
+    depth = running_sums(events, keys, "pos", ["d"])
+    opened = depth.withColumn("opens", (F.col("d_cum") == F.col("d")).cast("long"))
+    return running_sums(opened, keys, "pos", ["opens"]).groupBy(*keys, "opens_cum").agg(
+        F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"), F.sum("n").alias("n_fragments")
     ).drop("opens_cum")
 
 
@@ -198,23 +182,17 @@ def _neighbour(
     (``how="max"``, target ends) or strictly after (``how="min"``, target starts), and how
     many targets have it.
 
-    Points and target coordinates are merged on a doubled axis, so a target at
-    the point itself is never taken, and a blocked running max (or min, scanning
-    down) finds the neighbour without holding a chromosome in one task.
+    A blocked running max (or min, scanning down) that leaves out the point itself
+    finds the neighbour without holding a chromosome in one task.
     """
     from genoframe.operators.ordering import running_extreme
 
     coords = targets.groupBy("chrom", F.col(target_col).alias("coord")).agg(F.count(F.lit(1)).alias("n_coord"))
-    shift = 1 if how == "max" else -1
-    marks = coords.select("chrom", (F.col("coord") * 2 + shift).alias("_k"), F.col("coord").alias("_v"))
-    queries = points.select("chrom", F.col(point_col).alias("point")).distinct()
-    asks = queries.select("chrom", (F.col("point") * 2).alias("_k"), F.lit(None).cast("long").alias("_v"))
-    scanned = running_extreme(
-        marks.unionByName(asks), ["chrom"], "_k", "_v", how=how, out="near", descending=(how == "min")
-    )
-    found = scanned.where(F.col("_v").isNull()).select(
-        "chrom", F.call_function("div", F.col("_k"), F.lit(2)).alias(point_col), "near"
-    )
+    marks = coords.select("chrom", F.col("coord").alias("_k"), F.col("coord").alias("_v"), F.lit(False).alias("_asked"))
+    asks = points.select("chrom", F.col(point_col).alias("_k"), F.lit(None).cast("long").alias("_v"), F.lit(True).alias("_asked"))
+    merged = marks.unionByName(asks).groupBy("chrom", "_k").agg(F.max("_v").alias("_v"), F.max("_asked").alias("_asked"))
+    scanned = running_extreme(merged, ["chrom"], "_k", "_v", how=how, out="near", descending=(how == "min"), exclusive=True)
+    found = scanned.where("_asked").select("chrom", F.col("_k").alias(point_col), "near")
     return found.join(coords.withColumnRenamed("coord", "near"), ["chrom", "near"], "left")
 
 

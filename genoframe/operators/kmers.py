@@ -136,8 +136,3 @@ def sample_specific(counts: DataFrame, threshold: int = 2, sample: str = "sample
         F.count(F.lit(1)).alias("_samples"), F.first(sample).alias(sample), F.first("n").alias("n")
     )
     return per_kmer.where((F.col("_samples") == 1) & (F.col("n") > threshold)).select(sample, "kmer", "n")
-
-
-def window_kmers(seq: DataFrame, k: int = K, by: Sequence[str] = (), bases: str = "bases") -> DataFrame:
-    """Windows of region sequences (upper-cased); a sequence shorter than K is one window."""
-    return explode_kmers(seq, k, by, bases)

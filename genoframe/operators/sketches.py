@@ -116,7 +116,3 @@ def heavy_hitters(
         _merge(group, item, capacity), f"{group} string, {item} string, n_est long, total long"
     )
     return merged.where(F.col("n_est") >= F.lit(min_share) * F.col("total"))
-
-
-def group_totals(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
