@@ -1,8 +1,8 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of paragraphs.
 
-Every paragraph's digest is added to three of a sketch's 48 cells, each of which
-keeps a count, the XOR of the digests and the XOR of their check hashes. The
-cells of two versions subtract, which leaves only the paragraphs that differ.
+A paragraph is a sentence or a line. Its digest is added to three of a sketch's
+48 cells, each of which keeps a count, the XOR of the digests and the XOR of
+their check hashes. The cells of two versions subtract, which leaves only the paragraphs that differ.
 A cell that holds a single digest gives it away; taking that digest out of its
 other cells frees more, until all are recovered. If some remain, the sketch was
 too small: it is built again with the digests dealt to twice as many parts.
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from genoframe.llm.text import let, text_or_empty
 
+# Paragraphs end with a line or a sentence, so that an edit of a text in one line leaves most of them as they were.
+PARAGRAPH_END = r"\n|(?<=[.!?]) |(?<=[。！？।؟]) ?"
 # Three tables of 16 cells; four bits of a digest choose the cell in each.
 TABLES, CELL_BITS = 3, 4
 PART_SHIFT = TABLES * CELL_BITS
@@ -23,9 +25,9 @@ DOCS_PER_BLOCK, MAX_BLOCKS = 2048, 100_000
 
 
 def paragraphs(text: Column) -> Column:
-    """Digests of the distinct lines that are not empty."""
-    lines = F.array_remove(F.array_distinct(F.split(text, "\n")), "")
-    return F.transform(lines, lambda p: F.xxhash64(p))
+    """Digests of the distinct paragraphs that are not empty."""
+    parts = F.array_remove(F.array_distinct(F.split(text, PARAGRAPH_END)), "")
+    return F.transform(parts, lambda p: F.xxhash64(p))
 
 
 def cell(n: Column, keys: Column, checks: Column) -> Column:

@@ -148,13 +148,14 @@ def test_sketches_recover_all_differences(spark):
 
 def test_fingerprints_of_versions(spark):
     texts = ["".join(f"line {i} {k}\n" for k in range(20)) for i in range(30)] + odd_texts(20)
+    texts.append("One line. With 3.5 sentences... Or so! 日本。語？ Is it? Yes.  No")
     texts.append(texts[0])
     got = {r.doc_id: r for r in fingerprint_versions(table(spark, texts)).collect()}
     for i, t in enumerate(texts):
         own, other = t or "", texts[(i + 1) % len(texts)] or ""
         cut = len(own) // 4
         new = own[: len(own) - cut] + other[:cut]
-        sets = [{x for x in v.split("\n") if x} for v in (own, new, other)]
+        sets = [{x for x in re.split(r"\n|(?<=[.!?]) |(?<=[。！？]) ?", v) if x} for v in (own, new, other)]
         like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
         assert (got[i].n_chars, got[i].edited_sha256) == (len(own), hashlib.sha256(new.encode()).hexdigest())
         assert abs(got[i].near_edited - like(sets[0], sets[1])) < 1e-9 and abs(got[i].near_next - like(sets[0], sets[2])) < 1e-9
