@@ -1,8 +1,9 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of paragraphs.
 
-Every paragraph's digest is added to three of a sketch's 48 cells, each of which
-keeps a count, the XOR of the digests and the XOR of their check hashes. The
-cells of two versions subtract, which leaves only the paragraphs that differ.
+A paragraph is a sentence or a line. Its digest is added to three of a sketch's
+48 cells, each of which keeps a count, the XOR of the digests and the XOR of
+their check hashes. The cells of two versions subtract, which leaves only the
+paragraphs that differ.
 A cell that holds a single digest gives it away; taking that digest out of its
 other cells frees more, until all are recovered. If some remain, the sketch was
 too small: it is built again with the digests dealt to twice as many parts.
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from genoframe.llm.text import let, text_or_empty
 
+# Paragraphs end with a line or a sentence, so that an edit of a text in one line leaves most of them as they were.
+PARAGRAPH_END = r"\n|(?<=[.!?]) |(?<=[。！？।؟]) ?"
 # Three tables of 16 cells; four bits of a digest choose the cell in each.
 TABLES, CELL_BITS = 3, 4
 PART_SHIFT = TABLES * CELL_BITS
@@ -23,9 +26,9 @@ DOCS_PER_BLOCK, MAX_BLOCKS = 2048, 100_000
 
 
 def paragraphs(text: Column) -> Column:
-    """Digests of the distinct lines that are not empty."""
-    lines = F.array_remove(F.array_distinct(F.split(text, "\n")), "")
-    return F.transform(lines, lambda p: F.xxhash64(p))
+    """Digests of the distinct paragraphs that are not empty."""
+    parts = F.array_remove(F.array_distinct(F.split(text, PARAGRAPH_END)), "")
+    return F.transform(parts, lambda p: F.xxhash64(p))
 
 
 def cell(n: Column, keys: Column, checks: Column) -> Column:
@@ -79,18 +82,29 @@ def recovered(cells: Column) -> Column:
     return F.aggregate(rounds, start, peel, lambda s: F.when(clean(s), s["n"]))
 
 
+def halved(parts: Column, bit: Column) -> Column:
+    """Every list of digests dealt to two by one of their bits."""
+    having = lambda part, value: F.filter(part, lambda d: F.getbit(d, bit) == value)
+    return F.flatten(F.transform(parts, lambda part: F.array(having(part, 0), having(part, 1))))
+
+
 def differing(a: Column, b: Column) -> Column:
-    """How many digests are in only one of two lists, with larger sketches until all are recovered."""
+    """How many digests are in only one of two lists, with larger sketches until all are recovered.
+
+    Each try halves the parts of the one before, so a digest is dealt once a try.
+    """
 
-    def with_parts(n_parts: Column) -> Column:
-        def one_part(total: Column, part: Column) -> Column:
-            own = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, PART_SHIFT), n_parts) == part)
-            return F.when(total.isNotNull(), total + recovered(subtract(let(own(a), sketch), let(own(b), sketch))))
+    def tried(parts: Column) -> Column:
+        add = lambda n, p: F.when(n.isNotNull(), n + recovered(subtract(let(p["a"], sketch), let(p["b"], sketch))))
+        return F.struct(parts["a"].alias("a"), parts["b"].alias("b"), F.aggregate(F.arrays_zip(parts["a"], parts["b"]), F.lit(0), add).alias("n"))
 
-        return F.aggregate(F.sequence(F.lit(0).cast("long"), n_parts - 1), F.lit(0), one_part)
+    def next_try(state: Column, bit: Column) -> Column:
+        smaller = F.struct(halved(state["a"], bit).alias("a"), halved(state["b"], bit).alias("b"))
+        return F.when(state["n"].isNotNull(), state).otherwise(let(smaller, tried))
 
-    tries = F.array(*[F.lit(1 << i).cast("long") for i in range(MAX_DOUBLINGS)])
-    return F.aggregate(tries, F.lit(None).cast("int"), lambda n, parts: F.coalesce(n, with_parts(parts)))
+    whole = F.struct(F.array(a).alias("a"), F.array(b).alias("b"))
+    bits = F.array(*[F.lit(PART_SHIFT + i) for i in range(MAX_DOUBLINGS)])
+    return F.aggregate(bits, let(whole, tried), next_try, lambda s: s["n"])
 
 
 def likeness(a: Column, b: Column) -> Column:
