@@ -7,7 +7,7 @@
    similar sets share a shingle within the first few, so the sets that share
    one there, directly or through others, form a cluster.
 3. The sets of a cluster are joined through a prefix tree (``prefix_tree``),
-   which finds the links that tie them into groups without listing all pairs.
+   which counts every link and ties the sets into groups without listing pairs.
    A large cluster is cut into blocks, and each pair of blocks is joined.
 
 Equal sets are one set throughout, so exact copies cost nothing.
@@ -89,45 +89,52 @@ def sized_hint(ids: DataFrame) -> DataFrame:
 
 
 def link_clusters(ordered: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """``node, component`` for the sets of ``ordered`` (``id, n, shingles``) that have a link."""
-    members = ordered.join(clusters, F.col("id") == F.col("node")).select("component", "id", "n", "shingles")
+    """``node, component, links`` for the sets of ``ordered`` (``id, n, copies, shingles``) that have a link."""
+    members = ordered.join(clusters, F.col("id") == F.col("node")).select("component", "id", "n", "copies", "shingles")
     weights = members.groupBy("component").agg(F.sum(F.size("shingles")).alias("_w"))
     parted = members.join(weights, "component").withColumn("_blocks", F.ceil(F.col("_w") / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
     dealt = parted.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
 
-    def run(cluster: pd.DataFrame) -> pd.DataFrame:
-        ids = cluster["id"].to_numpy()
-        groups = linked_groups([np.asarray(s, np.int64) for s in cluster["shingles"]], cluster["n"].to_numpy(), percent)
+    def run(key: tuple, cluster: pd.DataFrame) -> pd.DataFrame:
+        ids, sets = cluster["id"].to_numpy(), [np.asarray(s, np.int64) for s in cluster["shingles"]]
+        # Pairs within a block are linked where the block meets itself.
+        side = cluster["_own"].to_numpy() if key[1] != key[2] else None
+        groups, links = linked_groups(sets, cluster["n"].to_numpy(), percent, cluster["copies"].to_numpy(), side)
         first = pd.Series(ids).groupby(groups).transform("min").to_numpy()
         split = np.full(len(ids), cluster["_blocks"].iloc[0] > 1)
-        return pd.DataFrame({"node": ids, "component": first, "split": split})
+        return pd.DataFrame({"node": ids, "component": first, "links": links, "split": split})
 
     pair = [F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j")]
-    found = dealt.groupBy("component", *pair).applyInPandas(run, "node long, component long, split boolean")
+    found = dealt.groupBy("component", *pair).applyInPandas(run, "node long, component long, links long, split boolean")
     found = written(found, "groups")
     # Blocks of one cluster each know only some of its links.
     parts = found.where("split and node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    whole = found.where("not split").select("node", "component")
-    return whole if parts.isEmpty() else whole.unionAll(components(parts))
+    whole = found.where("not split").select("node", "component", "links")
+    if parts.isEmpty():
+        return whole
+    links = found.where("split").groupBy("node").agg(F.sum("links").alias("links"))
+    return whole.unionByName(components(parts).join(links, "node"))
 
 
 def near_duplicate_groups(
     docs: DataFrame, n_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
+    """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents are linked when ``100 * shared >= percent * union`` for their
     sets of distinct shingles of ``n_words`` words; a text with fewer words is
     one shingle. ``component_id`` is the smallest id that a document reaches
-    over links, itself included. A text that is null or has no words is linked
+    over links, itself included; ``n_links`` is the number of other documents
+    that it is linked with, equal ones among them. A text that is null or has no words is linked
     with nothing. Repeated rows are kept, and ids are whole numbers.
     """
     sets = written(hashed_sets(docs, n_words, doc_id, text), "sets")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    first = sets.where("n > 0").groupBy("n", "set").agg(F.min("id").alias("first"))
-    partnered = written(first.join(sets_with_a_partner(docs, n_words, percent, text), "set").select(F.col("first").alias("id")), "partnered")
-    rows = written(shingle_rows(texts.join(sized_hint(partnered), "id", "left_semi"), n_words), "shingles")
+    first = sets.where("n > 0").groupBy("n", "set").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    partners = first.join(sets_with_a_partner(docs, n_words, percent, text), "set")
+    partnered = written(partners.select(F.col("first").alias("id"), "copies"), "partnered")
+    rows = written(shingle_rows(texts.join(sized_hint(partnered.select("id")), "id", "left_semi"), n_words), "shingles")
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a < _b")
     rarest = F.sort_array(F.collect_set(F.struct("df", "shingle")))
     ordered = rows.join(shared, "shingle").groupBy("id", "n").agg(rarest.alias("_o"))
@@ -139,10 +146,14 @@ def near_duplicate_groups(
     early = ordered.select("id", F.explode(F.slice("shingles", F.lit(1), F.col("_within"))).alias("shingle"))
     hub = F.min("id").over(Window.partitionBy("shingle").orderBy("id"))
     clusters = components(early.select(F.col("id").alias("a"), hub.alias("b")))
-    groups = link_clusters(ordered, clusters, percent)
+    copied = ordered.join(sized_hint(partnered.where("copies > 1")), "id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    groups = link_clusters(copied, clusters, percent)
     labelled = first.join(groups, F.col("first") == F.col("node"), "left").select(
-        "n", "set", F.coalesce("component", "first").alias("component_id")
+        "n", "set", F.coalesce("component", "first").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     return sets.join(labelled, ["n", "set"], "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(doc_id),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )

@@ -50,45 +50,60 @@ def build_tree(sets: list[np.ndarray], sizes: np.ndarray) -> Node:
     return root
 
 
-def linked_groups(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the number of its group: sets tied by links of ``100 * shared >= percent * union``.
-
-    ``sizes`` are the sizes of the whole sets; ``sets`` may leave out items that
-    no other set has. Every set walks the tree once. It carries the overlap with
-    the path so far, which all sets below share, and leaves a subtree when the
-    items that remain could not make a link, or when all sets below are in its
-    own group already.
+def linked_groups(
+    sets: list[np.ndarray], sizes: np.ndarray, percent: int, copies: np.ndarray | None = None, side: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the number of its group and how many copies of other sets it is linked with.
+
+    Links are pairs with ``100 * shared >= percent * union``; groups are the sets
+    that they tie. ``sizes`` are the sizes of the whole sets; ``sets`` may leave
+    out items that no other set has. A set counts as one copy unless ``copies``
+    says otherwise. With ``side``, only pairs from different sides are linked.
+
+    All sets walk the tree together. They carry their overlaps with the path so
+    far, which all sets below share, and a set leaves a subtree when the items
+    that remain could not make a link.
     """
     if not len(sets):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     sets = in_common_order(sets)
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
     sets, sizes = [sets[i] for i in order], np.asarray(sizes, np.int64)[order]
+    copies = np.ones(len(sets), np.int64) if copies is None else np.asarray(copies, np.int64)[order]
+    side = None if side is None else np.asarray(side)[order]
     root = build_tree(sets, sizes)
-    group = np.arange(len(sets))
-    holds = np.zeros(1 + max((int(s[-1]) for s in sets if len(s)), default=0), bool)
-    for x, items in enumerate(sets):
-        holds[items] = True
-        size = int(sizes[x])
-        todo = [(root, 0)]
-        while todo:
-            node, shared = todo.pop()
-            low = max(node.low, x + 1)
-            if low >= node.high or (group[low : node.high] == group[x]).all():
-                continue
-            if len(node.items):
-                shared += int(np.count_nonzero(holds[node.items]))
-                left = len(items) - bisect_right(items, node.items[-1])
-            else:
-                left = len(items)
-            most = shared + min(node.longest - node.end, left)
-            if (100 + percent) * most < percent * (size + node.smallest):
-                continue
-            for y in range(low, node.inner):
-                if group[y] != group[x] and (100 + percent) * shared >= percent * (size + int(sizes[y])):
-                    group[group == group[y]] = group[x]
-            todo += [(child, shared) for child in node.children]
-        holds[items] = False
-    out = np.empty(len(sets), np.int64)
-    out[order] = group
-    return out
+    lengths, items = np.array([len(s) for s in sets]), np.concatenate(sets)
+    ends, owner = np.cumsum(lengths), np.repeat(np.arange(len(sets)), lengths)
+    width = int(items.max(initial=0)) + 1
+    placed = owner * width + items
+    holders = np.split(owner[np.argsort(items, kind="stable")], np.cumsum(np.bincount(items, minlength=width))[:-1])
+    group, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    todo = [(root, np.arange(len(sets)), np.zeros(len(sets), np.int64))]
+    while todo:
+        node, some, shared = todo.pop()
+        # Each pair is tested once, where the later of its sets ends.
+        before = np.searchsorted(some, node.high - 1)
+        some, shared = some[:before], shared[:before]
+        if not len(some):
+            continue
+        left = lengths[some]
+        if len(node.items):
+            shared = shared + np.bincount(np.concatenate([holders[i] for i in node.items]), minlength=len(sets))[some]
+            left = ends[some] - np.searchsorted(placed, some * width + node.items[-1], "right")
+        most = shared + np.minimum(node.longest - node.end, left)
+        able = (100 + percent) * most >= percent * (sizes[some] + node.smallest)
+        some, shared = some[able], shared[able]
+        for y in range(node.low, node.inner):
+            before = np.searchsorted(some, y)
+            x = some[:before]
+            x = x[(100 + percent) * shared[:before] >= percent * (sizes[x] + sizes[y])]
+            if side is not None:
+                x = x[side[x] != side[y]]
+            links[x] += copies[y]
+            links[y] += copies[x].sum()
+            if (group[x] != group[y]).any():
+                group[np.isin(group, group[x])] = group[y]
+        todo += [(child, some, shared) for child in node.children]
+    out = np.empty((2, len(sets)), np.int64)
+    out[:, order] = group, links
+    return out[0], out[1]

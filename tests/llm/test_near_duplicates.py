@@ -29,6 +29,11 @@ def groups_of(sets, percent):
     return group
 
 
+def links_of(sets, percent):
+    linked = lambda a, b: a and b and 100 * len(a & b) >= percent * len(a | b)
+    return [sum(1 for j, b in enumerate(sets) if i != j and linked(a, b)) for i, a in enumerate(sets)]
+
+
 def made_up_texts(seed, n=220):
     """Random words in which texts are copied with a few changes, share a passage, or are odd."""
     rnd = random.Random(seed)
@@ -57,6 +62,7 @@ def test_groups_match_all_pairs(spark, n_words, percent):
     sets = [shingles(t, n_words) for t in texts]
     assert {k: r["n_shingles"] for k, r in got.items()} == {7 * i: len(s) for i, s in enumerate(sets)}
     assert [got[7 * i]["component_id"] for i in range(len(texts))] == [7 * g for g in groups_of(sets, percent)]
+    assert [got[7 * i]["n_links"] for i in range(len(texts))] == links_of(sets, percent)
 
 
 def test_large_clusters_are_joined_in_blocks(spark, monkeypatch):
@@ -65,15 +71,17 @@ def test_large_clusters_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     texts = made_up_texts(4, 90)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs, 3, 90).collect()}
-    assert [got[i] for i in range(len(texts))] == groups_of([shingles(t, 3) for t in texts], 90)
+    got = {r["doc_id"]: r for r in near_duplicate_groups(docs, 3, 90).collect()}
+    sets = [shingles(t, 3) for t in texts]
+    assert [got[i]["component_id"] for i in range(len(texts))] == groups_of(sets, 90)
+    assert [got[i]["n_links"] for i in range(len(texts))] == links_of(sets, 90)
 
 
 def test_repeated_rows_and_an_empty_table(spark):
     rows = [(3, "a b c d"), (3, "a b c d"), (2, "A b c d"), (9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(tuple(r) for r in near_duplicate_groups(docs, 3, 90).collect())
-    assert got == [(2, 2, 2), (3, 2, 2), (3, 2, 2), (9, 0, 9)]
+    assert got == [(2, 2, 2, 2), (3, 2, 2, 2), (3, 2, 2, 2), (9, 0, 9, 0)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
@@ -96,9 +104,11 @@ def test_tree_join_matches_all_pairs():
         base = [set(rnd.sample(range(60), rnd.randint(0, 40))) for _ in range(4)]
         sets = [{x for x in rnd.choice(base) if rnd.random() < 0.95} | set(rnd.sample(range(60, 90), rnd.randint(0, 2))) for _ in range(25)]
         sets = [s or {99} for s in sets]
-        got = linked_groups([np.array(sorted(s)) for s in sets], np.array([len(s) for s in sets]), 80).tolist()
+        groups, links = linked_groups([np.array(sorted(s)) for s in sets], np.array([len(s) for s in sets]), 80)
+        got = groups.tolist()
         first = {g: got.index(g) for g in got}
         assert [first[g] for g in got] == groups_of(sets, 80)
+        assert links.tolist() == links_of(sets, 80)
 
 
 def test_words_are_parted_by_ascii_white_space_only():
