@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs, trusted_documents(spark, tables_dir)).where("kept").select(docs.columns)
+    return judge_quality(docs, trusted_documents(spark, tables_dir), lang="lang").where("kept").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

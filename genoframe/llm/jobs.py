@@ -74,8 +74,8 @@ def paragraph_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdicts of all documents, scored against those labelled as good."""
-    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return judge_quality(docs, trusted_documents(spark, tables_dir)).drop("text").select(
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs, trusted_documents(spark, tables_dir), lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
 

@@ -4,6 +4,8 @@ The score compares two multinomials over hashed words and word pairs: one of
 trusted documents, one of the whole corpus. A document's score is the mean log
 ratio of its own words and pairs, so its length does not matter. Text that is
 common in the corpus but foreign to trusted documents scores far below zero.
+Each language weighs as much in the corpus counts as among trusted documents, so
+a language is not taken for bad text because few of its documents are trusted.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.llm.text import let, text_or_empty, words_of
+from genoframe.llm.text import let, text_or_empty, words_of, written
 
 BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
@@ -66,26 +68,31 @@ def bucket(gram: Column) -> Column:
     return gram.bitwiseAND(BUCKETS - 1).cast("int")
 
 
-def target_weights(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> list[float]:
+def target_weights(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str, lang: str | None) -> list[float]:
     """Each bucket's log ratio of target to corpus.
 
-    The corpus counts cover all documents. ``trusted`` has one column of ids, at
+    The corpus counts cover all documents, each language scaled to its share of
+    the target. ``trusted`` has one column of ids, at
     most ``TRUSTED_DOCUMENTS`` of which, those that hash lowest, make the target.
     """
     ids = trusted.toDF("_id").where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS)
-    flagged = docs.select(doc_id, text).join(F.broadcast(ids), F.col(doc_id) == F.col("_id"), "left")
+    language = F.coalesce(F.col(lang), F.lit("")) if lang else F.lit("")
+    flagged = docs.select(doc_id, text, language.alias("_lang")).join(F.broadcast(ids), F.col(doc_id) == F.col("_id"), "left")
     grams = flagged.select(
-        F.col("_id").isNotNull().cast("int").alias("_t"), F.explode(with_runs(words_of(text_or_empty(text)), F.concat)).alias("gram")
+        "_lang", F.col("_id").isNotNull().cast("int").alias("_t"), F.explode(with_runs(words_of(text_or_empty(text)), F.concat)).alias("gram")
     )
-    corpus, target = [0] * BUCKETS, [0] * BUCKETS
-    for at, n, t in grams.groupBy(bucket(F.col("gram"))).agg(F.count(F.lit(1)), F.sum("_t")).collect():
-        corpus[at], target[at] = n, t
-    share = sum(target) / max(1, sum(corpus))
-    return [math.log((t + PRIOR) / (n * share + PRIOR)) for n, t in zip(corpus, target)]
+    counts = grams.groupBy("_lang", bucket(F.col("gram")).alias("at")).agg(F.count(F.lit(1)).alias("n"), F.sum("_t").alias("t"))
+    counts = written(counts, "grams")
+    shares = counts.groupBy("_lang").agg((F.sum("t") / F.sum("n")).alias("share"))
+    scaled = counts.join(F.broadcast(shares), "_lang").groupBy("at").agg(F.sum(F.col("n") * F.col("share")), F.sum("t"))
+    weights = [0.0] * BUCKETS
+    for at, expected, t in scaled.collect():
+        weights[at] = math.log((t + PRIOR) / (expected + PRIOR))
+    return weights
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = -0.1
+    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = -0.1, lang: str | None = None
 ) -> DataFrame:
     """``docs`` with the counts, ``base_failed``, ``score`` and ``kept``.
 
@@ -95,9 +102,10 @@ def judge_quality(
     fewer than 50 words or with more than half of its words repeated; it is kept
     if it passes them and scores at least ``threshold``. A null text counts as
     empty: it scores 0 and fails. Without trusted documents all scores are 0.
+    ``lang`` names the column of languages; without it all texts count as one.
     Repeated rows are judged each.
     """
-    listed = ",".join(f"{w:.4f}" for w in target_weights(docs, trusted, doc_id, text))
+    listed = ",".join(f"{w:.4f}" for w in target_weights(docs, trusted, doc_id, text, lang))
     # Spark computes this once, when it plans the query.
     weights = F.split(F.lit(listed), ",").cast("array<double>")
     own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]

@@ -119,6 +119,17 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_quality(docs, trusted.limit(0)).where("score != 0").count() == 0
 
 
+def test_a_language_with_few_trusted_documents_is_kept(spark):
+    rnd = random.Random(8)
+    make = lambda start, n: " ".join(f"{start}{rnd.randrange(n)}" for _ in range(80))
+    # Made-up languages; every tenth text is junk, in either of them.
+    rows = [(i, make("junk", 40) if i % 10 == 0 else make(k, 300), k) for i, k in enumerate("aab" * 270)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id % 10 != 0 and (lang = 'a' or doc_id < 100)").select("doc_id")
+    got = {r.doc_id: r for r in judge_quality(docs, trusted, lang="lang").collect()}
+    assert all(r.kept == (i % 10 != 0) for i, r in got.items() if not r.base_failed)
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     turns = [
