@@ -136,7 +136,7 @@ def classify(texts: list[str | None], ref: Reference) -> tuple[list[str], np.nda
     With one language learned it is 1.
     """
     codes = [codes_of(t or "", ref.letters) for t in texts]
-    has_letter = np.array([bool(c.any()) for c in codes], bool)
+    has_letter = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
     names, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if not ref.languages or not len(texts):
         return names, score

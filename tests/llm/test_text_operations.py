@@ -82,11 +82,11 @@ def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "ein", "ach", "ung"]}
     make = lambda k: " ".join("".join(rnd.choices(syllables[k], k=3)) for _ in range(60))
     rows = [(i, make(k), k if i < 80 else None, "x") for i in range(120) for k in ["aa" if i % 2 else "bb"]]
-    rows += [(200, None, None, "x"), (201, "12 --", "aa", "x"), (202, "", None, "x")]
+    rows += [(200, None, None, "x"), (201, "12 --", "aa", "x"), (202, "", None, "x"), (203, "🙂 🙂🎉", None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     got = {r.doc_id: r for r in identify_languages(docs, F.col("doc_id") < 60).collect()}
     assert all(got[i].lang_pred == ("aa" if i % 2 else "bb") and 0 < got[i].score <= 1 for i in range(60, 120))
-    assert [got[i].lang_pred for i in (200, 201, 202)] == ["und"] * 3
+    assert [got[i].lang_pred for i in (200, 201, 202, 203)] == ["und"] * 4
     assert identify_languages(docs, F.lit(False)).where("lang_pred != 'und'").count() == 0
 
 
