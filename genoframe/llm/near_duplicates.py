@@ -2,7 +2,8 @@
 
 1. Every set of shingles is cut into parts such that similar sets must share a
    part (``shingles.part_keys``). Sets that share none with another set have no
-   partner and take no further part.
+   partner and take no further part. A second cut into other parts leaves few
+   that share one by chance.
 2. The shingles of the others are put in one global order, the rarest first. Two
    similar sets share a shingle within the first few, so the sets that share
    one there, directly or through others, form a cluster.
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from genoframe.llm.components import components
 from genoframe.llm.prefix_tree import linked_groups
 from genoframe.llm.shingles import part_keys, set_hash, shingle_set
-from genoframe.llm.text import written
+from genoframe.llm.text import dropped, written
 
+# Ways to cut sets into parts. Similar sets share a part in each; few others do so twice.
+CUTS = 2
 # Up to this many ids (16 MB) are sent to every task; beyond that, tables are joined by shuffling.
 BROADCAST_IDS = 1 << 21
 # Shingles of a block of a large cluster.
@@ -45,27 +48,39 @@ def hashed_sets(docs: DataFrame, n_words: int, doc_id: str, text: str) -> DataFr
     return made.select("id", "_s.n", F.when(F.col("_s.n") > 0, F.col("_s.set")).otherwise(F.col("id")).alias("set"))
 
 
-def sets_with_a_partner(docs: DataFrame, n_words: int, percent: int, text: str) -> DataFrame:
-    """``set``: the sets that share a key with another set."""
+def sets_with_a_partner(docs: DataFrame, n_words: int, percent: int, text: str, cut: int = 0) -> DataFrame:
+    """``set``: the sets that share a key with another set.
+
+    Of the sets of a batch that share a key, only the first takes it along; the
+    others have their partner. So a key that very many sets share stays small.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            keys, sets = [np.zeros(0, np.uint64)], []
+            keys, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for t in batch["text"]:
                 shingles = shingle_set(t, n_words)
                 if not len(shingles) or (own := set_hash(shingles)) in seen:
                     continue
                 if len(seen) < 1 << 20:
                     seen.add(own)
-                keys.append(part_keys(shingles, percent))
+                keys.append(np.unique(part_keys(shingles, percent, cut)))
                 sets.append(np.full(len(keys[-1]), own))
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set": np.concatenate([np.zeros(0, np.int64), *sets])})
-
-    keys = docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set long")
+            keys, sets = np.concatenate(keys), np.concatenate(sets)
+            order = np.argsort(keys, kind="stable")
+            keys, sets = keys[order].view(np.int64), sets[order]
+            first = np.ones(len(keys) + 1, bool)
+            first[1:-1] = keys[1:] != keys[:-1]
+            paired = np.unique(sets[~(first[:-1] & first[1:])])
+            first = first[:-1]
+            yield pd.DataFrame({"key": keys[first], "set": sets[first], "paired": False})
+            yield pd.DataFrame({"key": paired, "set": paired, "paired": True})
+
+    keys = docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set long, paired boolean")
     order = Window.partitionBy("key").orderBy("set")
-    beside = keys.select("set", F.lag("set").over(order).alias("before"), F.lead("set").over(order).alias("after"))
-    return beside.where("before != set or after != set").select("set").distinct()
+    beside = keys.select("set", "paired", F.lag("set").over(order).alias("before"), F.lead("set").over(order).alias("after"))
+    return beside.where("paired or before != set or after != set").select("set").distinct()
 
 
 def shingle_rows(docs: DataFrame, n_words: int) -> DataFrame:
@@ -132,9 +147,12 @@ def near_duplicate_groups(
     sets = written(hashed_sets(docs, n_words, doc_id, text), "sets")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     first = sets.where("n > 0").groupBy("n", "set").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    partners = first.join(sets_with_a_partner(docs, n_words, percent, text), "set")
-    partnered = written(partners.select(F.col("first").alias("id"), "copies"), "partnered")
-    rows = written(shingle_rows(texts.join(sized_hint(partnered.select("id")), "id", "left_semi"), n_words), "shingles")
+    partnered, some = None, texts
+    for cut in range(CUTS):
+        partners = first.join(sets_with_a_partner(some, n_words, percent, "text", cut), "set")
+        partnered = written(partners.select(F.col("first").alias("id"), "copies"), "partnered")
+        some = texts.join(sized_hint(partnered.select("id")), "id", "left_semi")
+    rows = written(shingle_rows(some, n_words), "shingles")
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a < _b")
     rarest = F.sort_array(F.collect_set(F.struct("df", "shingle")))
     ordered = rows.join(shared, "shingle").groupBy("id", "n").agg(rarest.alias("_o"))
@@ -144,10 +162,11 @@ def near_duplicate_groups(
     ordered = ordered.withColumn("_within", within.cast("int")).where("_within > 0")
     ordered = written(ordered.select("id", "n", "_within", F.transform("_o", lambda o: o["shingle"]).alias("shingles")), "ordered")
     early = ordered.select("id", F.explode(F.slice("shingles", F.lit(1), F.col("_within"))).alias("shingle"))
-    hub = F.min("id").over(Window.partitionBy("shingle").orderBy("id"))
-    clusters = components(early.select(F.col("id").alias("a"), hub.alias("b")))
+    hubs = early.groupBy("shingle").agg(F.min("id").alias("b"), F.max("id").alias("_b")).where("b < _b")
+    clusters = components(early.join(hubs, "shingle").select(F.col("id").alias("a"), "b"))
     copied = ordered.join(sized_hint(partnered.where("copies > 1")), "id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    groups = link_clusters(copied, clusters, percent)
+    groups = written(link_clusters(copied, clusters, percent), "linked")
+    dropped(rows, ordered)
     labelled = first.join(groups, F.col("first") == F.col("node"), "left").select(
         "n", "set", F.coalesce("component", "first").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )

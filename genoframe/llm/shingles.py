@@ -97,8 +97,13 @@ def level_parts(percent: int, top: int) -> tuple[np.ndarray, int]:
     return np.array([(i << 64) // n for i in range(n)], U), spare
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, at least one of which every set with that similarity shares."""
+def part_keys(shingles: np.ndarray, percent: int, cut: int = 0) -> np.ndarray:
+    """Keys of a set, at least one of which every set with that similarity shares.
+
+    Each ``cut`` parts the hashes in another way; similar sets share a key in all of them.
+    """
+    if cut:
+        shingles = np.sort(mix(shingles + U(cut)))
     tops = remembered(size_levels, percent, 1 << (len(shingles) + 1).bit_length())
     own = int(np.searchsorted(tops, len(shingles)))
     sums = np.zeros(len(shingles) + 1, U)

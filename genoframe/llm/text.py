@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.sources.fs import scratch_dir
+from genoframe.sources.fs import delete_own, scratch_dir
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A word is a run of anything but these ASCII characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -40,7 +41,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared checkpoint folder, so that Spark knows its size."""
-    path = f"{scratch_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` as a Parquet table in the shared checkpoint folder, so that Spark knows its size.
+
+    The shuffle files of the write go when it ends, not when the session does.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark, name)}/table"
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made and that nothing reads any more."""
+    for table in tables:
+        for file in table.inputFiles()[:1]:
+            delete_own(table.sparkSession, file.rsplit("/", 2)[0])
