@@ -3,11 +3,12 @@
 The documents of a source form one stream, in the order of a hash, that is cut
 into blocks. Every slot of the mix draws a source without replacement from the
 slots that the targets give each source: the counts of the sources in an output
-shard are multinomial draws, and their totals meet the targets exactly. The
+shard are multinomial draws given the totals, which meet the targets exactly. The
 draw is a pseudorandom permutation of the slots, so a slot's source and its
 place among that source's slots follow by arithmetic, with no state to share. A
 second permutation, one per source and pass, maps that place to a block, and
-blocks are joined by their index. The same input gives the same mix.
+blocks are joined by their index. The stream is ordered by a hash of id and
+text, so the same rows give the same mix, however Spark has split them.
 """
 
 from __future__ import annotations
@@ -49,15 +50,14 @@ def permuted(index: Column, n: Column, *seed: Column, rounds: int = 8) -> Column
 
 def source_pieces(sized: DataFrame, source: str, block_words: int) -> DataFrame:
     """The part of each document in each block: ``source, block, row, first_word, n_words``."""
-    order = F.xxhash64("row")
-    keyed = sized.where("size > 0").withColumn("_o", order).withColumn("_b", F.shiftright("_o", 64 - ORDER_BITS))
+    keyed = sized.where("size > 0").withColumn("_b", F.shiftright("_o", 64 - ORDER_BITS))
     before = Window.partitionBy(source).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         keyed.groupBy(source, "_b")
         .agg(F.sum("size").alias("_s"))
         .select(F.col(source).alias("_src"), F.col("_b").alias("_bb"), F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
     )
-    inside = Window.partitionBy(source, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(source, "_b").orderBy("_o", "row").rowsBetween(Window.unboundedPreceding, 0)
     ends = keyed.withColumn("_end", F.sum("size").over(inside))
     same = F.col(source).eqNullSafe(F.col("_src")) & (F.col("_b") == F.col("_bb"))
     placed = ends.join(offsets, same).withColumn("_start", F.col("_offset") + F.col("_end") - F.col("size"))
@@ -104,6 +104,7 @@ def mix_sources(
             F.col(doc_id),
             F.col(source),
             F.size(words_of(text_or_empty(text))).cast("long").alias("size"),
+            F.xxhash64(doc_id, text).alias("_o"),
         )
     )
     found = {r[0]: r[1] for r in sized.groupBy(source).agg(F.sum("size")).collect()}
