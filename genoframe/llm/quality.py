@@ -6,6 +6,9 @@ ratio of its own words and pairs, so its length does not matter. Text that is
 common in the corpus but foreign to trusted documents scores far below zero.
 Each language weighs as much in the corpus counts as among trusted documents, so
 a language is not taken for bad text because few of its documents are trusted.
+A language without any trusted document is judged by the shapes of its words: every
+run of letters counts as one letter and every number as one digit, which leaves
+marks, symbols and their mixture with words, and these are compared over all languages.
 """
 
 from __future__ import annotations
@@ -91,6 +94,18 @@ def target_weights(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str,
     return weights
 
 
+def shapes_of(text: Column) -> Column:
+    """A text with every run of letters as ``a`` and every run of digits as ``0``."""
+    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"), r"\p{N}+", "0")
+
+
+def languages_to_judge_by_shape(docs: DataFrame, trusted: DataFrame, doc_id: str, lang: str) -> list[str]:
+    """Languages none of whose documents is trusted, if others have some. They are names, so few."""
+    known = docs.join(trusted.toDF("_id").distinct(), F.col(doc_id) == F.col("_id"), "left")
+    found = known.groupBy(F.coalesce(F.col(lang), F.lit(""))).agg(F.count("_id")).collect()
+    return [name for name, n in found if not n] if any(n for _, n in found) else []
+
+
 def judge_quality(
     docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = -0.1, lang: str | None = None
 ) -> DataFrame:
@@ -103,23 +118,37 @@ def judge_quality(
     if it passes them and scores at least ``threshold``. A null text counts as
     empty: it scores 0 and fails. Without trusted documents all scores are 0.
     ``lang`` names the column of languages; without it all texts count as one.
+    A language without trusted documents is judged by the shapes of its words.
     Repeated rows are judged each.
     """
-    listed = ",".join(f"{w:.4f}" for w in target_weights(docs, trusted, doc_id, text, lang))
-    # Spark computes this once, when it plans the query.
-    weights = F.split(F.lit(listed), ",").cast("array<double>")
+    by_shape = languages_to_judge_by_shape(docs, trusted, doc_id, lang) if lang else []
     own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
     kept_columns = [c for c in docs.columns if c not in own]
 
-    def measured(words: Column) -> Column:
-        def struct(one: Column, two: Column) -> Column:
-            total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, bucket(g)))
-            score = (total(one) + total(two)) / F.greatest(F.size(one) + F.size(two), F.lit(1))
-            counts = text_counts(text_or_empty(text), words, runs_of(one, two, 3))
-            return F.struct(*[c.alias(k) for k, c in counts.items()], score.alias("score"))
+    def scored(some: DataFrame, weights: Column, shapes: bool) -> DataFrame:
+        total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, bucket(g)))
+        score = lambda one, two: (total(one) + total(two)) / F.greatest(F.size(one) + F.size(two), F.lit(1))
+
+        def measured(words: Column) -> Column:
+            def struct(one: Column, two: Column) -> Column:
+                counts = text_counts(text_or_empty(text), words, runs_of(one, two, 3))
+                value = with_runs(words_of(shapes_of(text_or_empty(text))), score) if shapes else score(one, two)
+                return F.struct(*[c.alias(k) for k, c in counts.items()], value.alias("score"))
+
+            return with_runs(words, struct)
+
+        return some.select(*kept_columns, let(words_of(text_or_empty(text)), measured).alias("_q")).select(*kept_columns, "_q.*")
 
-        return with_runs(words, struct)
+    def weights_of(some: DataFrame, language: str | None) -> Column:
+        listed = ",".join(f"{w:.4f}" for w in target_weights(some, trusted, doc_id, text, language))
+        # Spark computes this once, when it plans the query.
+        return F.split(F.lit(listed), ",").cast("array<double>")
 
-    judged = docs.select(*kept_columns, let(words_of(text_or_empty(text)), measured).alias("_q")).select(*kept_columns, "_q.*")
+    if by_shape:
+        alone = F.coalesce(F.col(lang), F.lit("")).isin(by_shape)
+        shaped = weights_of(docs.withColumn(text, shapes_of(F.col(text))), None)
+        judged = scored(docs.where(~alone), weights_of(docs, lang), False).unionByName(scored(docs.where(alone), shaped, True))
+    else:
+        judged = scored(docs, weights_of(docs, lang), False)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
