@@ -25,9 +25,9 @@ MIX_BLOCK_WORDS = 256
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without a letter go."""
-    found = identify_languages(docs, training=F.lit(True))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents whose text has a language, which fills a missing ``lang``; null texts and texts without a letter go."""
+    found = identify_languages(docs, training=F.lit(True)).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,13 +36,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
-    groups = written(near_duplicate_groups(docs, n_words=5, percent=80), "groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(sized_hint(written(copies.unionAll(repeated), "ids")), "doc_id", "left_anti")
+    """The document with the smallest id of each group of near duplicates, once if its row is repeated.
+
+    Rows are told apart by a hash of id and text, so an id that stands for several texts loses none of them.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), n_words=5, percent=80, doc_id="row")
+    linked = written(groups.where("n_links > 0").select("row", "component_id"), "groups")
+    ids = docs.select(row.alias("row"), "doc_id").join(sized_hint(linked.select("row").distinct()), "row")
+    members = written(linked.distinct().join(ids, "row").groupBy("row", "component_id").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "row"))["row"].alias("first"))
+    kept = members.join(first, "component_id").select("row", "n", (F.col("row") == F.col("first")).alias("kept"))
+    marked = written(kept.where("not kept or n > 1"), "copies")
+    numbered = docs.withColumn("_row", row)
+    once = numbered.join(sized_hint(marked.select(F.col("row").alias("_row"))), "_row", "left_anti")
+    repeated = marked.where("kept").select(F.col("row").alias("_row"))
     if not repeated.isEmpty():
-        once = once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        once = once.unionByName(numbered.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
     return once.select(docs.columns)
 
 
