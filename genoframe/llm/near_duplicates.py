@@ -34,6 +34,14 @@ CUTS = 2
 BROADCAST_IDS = 1 << 21
 # Shingles of a block of a large cluster.
 BLOCK_SHINGLES = 1 << 22
+PART = 500
+
+
+def parts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, a few at a time, so that little of their shingles is held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), PART):
+            yield batch.iloc[start : start + PART]
 
 
 def hashed_sets(docs: DataFrame, n_words: int, doc_id: str, text: str) -> DataFrame:
@@ -41,8 +49,8 @@ def hashed_sets(docs: DataFrame, n_words: int, doc_id: str, text: str) -> DataFr
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, n_words) for t in batch]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "set": [set_hash(s) for s in sets]}, dtype=np.int64)
+            sets = (shingle_set(t, n_words) for t in batch)
+            yield pd.DataFrame([(len(s), set_hash(s)) for s in sets], columns=["n", "set"], dtype=np.int64)
 
     made = docs.select(F.col(doc_id).alias("id"), F.pandas_udf(run, "n long, set long")(F.col(text)).alias("_s"))
     return made.select("id", "_s.n", F.when(F.col("_s.n") > 0, F.col("_s.set")).otherwise(F.col("id")).alias("set"))
@@ -51,15 +59,15 @@ def hashed_sets(docs: DataFrame, n_words: int, doc_id: str, text: str) -> DataFr
 def sets_with_a_partner(docs: DataFrame, n_words: int, percent: int, text: str, cut: int = 0) -> DataFrame:
     """``set``: the sets that share a key with another set.
 
-    Of the sets of a batch that share a key, only the first takes it along; the
+    Of the sets of a part that share a key, only the first takes it along; the
     others have their partner. So a key that very many sets share stays small.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for part in parts_of(batches):
             keys, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for t in batch["text"]:
+            for t in part["text"]:
                 shingles = shingle_set(t, n_words)
                 if not len(shingles) or (own := set_hash(shingles)) in seen:
                     continue
@@ -87,13 +95,11 @@ def shingle_rows(docs: DataFrame, n_words: int) -> DataFrame:
     """``id, n, shingle`` for all shingles of documents with ``id`` and ``text``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                sets = [shingle_set(t, n_words) for t in part["text"]]
-                n = np.array([len(s) for s in sets], np.int64)
-                shingles = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), n), "n": np.repeat(n, n), "shingle": shingles})
+        for part in parts_of(batches):
+            sets = [shingle_set(t, n_words) for t in part["text"]]
+            n = np.array([len(s) for s in sets], np.int64)
+            shingles = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), n), "n": np.repeat(n, n), "shingle": shingles})
 
     return docs.select("id", "text").mapInPandas(run, "id long, n long, shingle long")
 

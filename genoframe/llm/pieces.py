@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Units whose encoding a task remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 PART = 200
 # Up to this length a search through the agenda is faster than a heap.
 SHORT, NO_PIECE = 64, 1 << 40
