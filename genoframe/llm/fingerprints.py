@@ -1,180 +1,140 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of paragraphs.
 
-A paragraph is a sentence or a line. Its digest is added to three of a sketch's
-48 cells, each of which keeps a count, the XOR of the digests and the XOR of
-their check hashes. The cells of two versions subtract, which leaves only the
-paragraphs that differ.
-A cell that holds a single digest gives it away; taking that digest out of its
-other cells frees more, until all are recovered. If some remain, the sketch was
-too small: it is built again with the digests dealt to twice as many parts.
+A paragraph is a sentence or a line. Its digest is added to one cell in each of
+a sketch's three tables; a cell keeps a count, the XOR of its digests and the XOR
+of their check hashes. The cells of two versions subtract, which leaves only the
+paragraphs that differ. A cell that holds a single digest gives it away; taking
+that digest out of its other cells frees more, until all are recovered.
+
+A document's written fingerprint has 48 cells. To compare two versions, sketches
+get as many cells as their paragraphs could fill; where some digests can't be
+recovered, the pair is tried again with twice the cells and other places.
+
+Cells are rows, filled by one aggregation over the digests and dealt to tasks by
+document, so the work grows with the number of paragraphs and no text is too long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.llm.text import let, text_or_empty
+from genoframe.llm.text import text_or_empty, written
 
 # Paragraphs end with a line or a sentence, so that an edit of a text in one line leaves most of them as they were.
-PARAGRAPH_END = r"\n|(?<=[.!?]) |(?<=[。！？।؟]) ?"
-# Three tables of 16 cells; four bits of a digest choose the cell in each.
-TABLES, CELL_BITS = 3, 4
-PART_SHIFT = TABLES * CELL_BITS
-MAX_DOUBLINGS, PEEL_ROUNDS = 24, 16
-DOCS_PER_BLOCK, MAX_BLOCKS = 2048, 100_000
+LINE_OR_SENTENCE_END = r"[\n ](?<=\n|[.!?] )"
+# Sentences end without a space after these marks. They are looked for first, as few texts have them.
+UNSPACED_MARKS = "。！？।؟"
+TABLES, FINGERPRINT_CELLS = 3, 16
+# Peelings of one table after the other; enough for nearly all pairs, the others are tried again.
+PEELINGS = 6
+DIGESTS_PER_TASK = 1 << 18
 
 
 def paragraphs(text: Column) -> Column:
     """Digests of the distinct paragraphs that are not empty."""
-    parts = F.array_remove(F.array_distinct(F.split(text, PARAGRAPH_END)), "")
+    marked = reduce(Column.__or__, [F.contains(text, F.lit(m)) for m in UNSPACED_MARKS])
+    unspaced = F.split(text, f"{LINE_OR_SENTENCE_END}|(?<=[{UNSPACED_MARKS}]) ?")
+    parts = F.array_remove(F.array_distinct(F.when(marked, unspaced).otherwise(F.split(text, LINE_OR_SENTENCE_END))), "")
     return F.transform(parts, lambda p: F.xxhash64(p))
 
 
-def cell(n: Column, keys: Column, checks: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), keys.alias("keys"), checks.alias("checks"))
-
-
-def in_cell(digest: Column, table: int, place: Column) -> Column:
-    return F.shiftright(digest, table * CELL_BITS).bitwiseAND((1 << CELL_BITS) - 1) == place
-
-
-def over_cells(make) -> Column:
-    """An array of ``make(table, place)`` for all cells."""
-    places = F.array(*[F.lit(i).cast("long") for i in range(1 << CELL_BITS)])
-    table = lambda t: F.transform(places, lambda p: make(t, p))
-    return F.concat(*[table(t) for t in range(TABLES)])
-
-
-def sketch(digests: Column) -> Column:
-    zero = cell(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
-    add = lambda c, d: cell(c["n"] + 1, c["keys"].bitwiseXOR(d), c["checks"].bitwiseXOR(F.xxhash64(d)))
-    return over_cells(lambda t, p: F.aggregate(F.filter(digests, lambda d: in_cell(d, t, p)), zero, add))
-
-
-def subtract(a: Column, b: Column) -> Column:
-    less = lambda x, y: cell(x["n"] - y["n"], x["keys"].bitwiseXOR(y["keys"]), x["checks"].bitwiseXOR(y["checks"]))
-    return F.zip_with(a, b, less)
-
-
-def recovered(cells: Column) -> Column:
-    """How many digests differ, by peeling the cells of a difference; null if some can't be recovered."""
-
-    def peel(state: Column, _: Column) -> Column:
-        alone = lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.xxhash64(c["keys"]))
-        single = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda c: F.struct(c["keys"].alias("d"), c["n"].alias("n"))))
-
-        def without(found: Column) -> Column:
-            take = lambda c, s: cell(c["n"] - s["n"], c["keys"].bitwiseXOR(s["d"]), c["checks"].bitwiseXOR(F.xxhash64(s["d"])))
-
-            def table(t: int) -> Column:
-                before = F.slice(state["cells"], t * (1 << CELL_BITS) + 1, 1 << CELL_BITS)
-                return F.transform(before, lambda c, i: F.aggregate(F.filter(found, lambda s: in_cell(s["d"], t, i)), c, take))
-
-            cells = F.concat(*[table(t) for t in range(TABLES)])
-            return F.struct(cells.alias("cells"), (state["n"] + F.size(found)).alias("n"), (F.size(found) == 0).alias("done"))
-
-        return F.when(state["done"], state).otherwise(let(single, without))
-
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("n"), F.lit(False).alias("done"))
-    clean = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0))
-    rounds = F.array(*[F.lit(i) for i in range(PEEL_ROUNDS)])
-    return F.aggregate(rounds, start, peel, lambda s: F.when(clean(s), s["n"]))
-
-
-def halved(parts: Column, bit: Column) -> Column:
-    """Every list of digests dealt to two by one of their bits."""
-    having = lambda part, value: F.filter(part, lambda d: F.getbit(d, bit) == value)
-    return F.flatten(F.transform(parts, lambda part: F.array(having(part, 0), having(part, 1))))
-
+def place(digest: Column, table: Column, cells: Column, attempt: int) -> Column:
+    """The cell of a digest: each table has ``cells`` of its own."""
+    return table * cells + F.pmod(F.xxhash64(digest, table, F.lit(attempt)), cells)
 
-def differing(a: Column, b: Column) -> Column:
-    """How many digests are in only one of two lists, with larger sketches until all are recovered.
 
-    Each try halves the parts of the one before, so a digest is dealt once a try.
-    """
-
-    def tried(parts: Column) -> Column:
-        add = lambda n, p: F.when(n.isNotNull(), n + recovered(subtract(let(p["a"], sketch), let(p["b"], sketch))))
-        return F.struct(parts["a"].alias("a"), parts["b"].alias("b"), F.aggregate(F.arrays_zip(parts["a"], parts["b"]), F.lit(0), add).alias("n"))
-
-    def next_try(state: Column, bit: Column) -> Column:
-        smaller = F.struct(halved(state["a"], bit).alias("a"), halved(state["b"], bit).alias("b"))
-        return F.when(state["n"].isNotNull(), state).otherwise(let(smaller, tried))
-
-    whole = F.struct(F.array(a).alias("a"), F.array(b).alias("b"))
-    bits = F.array(*[F.lit(PART_SHIFT + i) for i in range(MAX_DOUBLINGS)])
-    return F.aggregate(bits, let(whole, tried), next_try, lambda s: s["n"])
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two texts, from the digests that differ; 1 if both have none."""
-    both = F.size(a) + F.size(b)
-    ratio = lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d))
-    return F.when(a == b, 1.0).otherwise(let(differing(a, b), ratio))
-
-
-def written_sketch(cells: Column) -> Column:
-    """A sketch as text: count, digests and checks of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["keys"]), F.hex(c["checks"]))), " ")
-
-
-def with_next_text(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id``, ``text`` and ``next_text``, that of the next id; the last row takes the first row's.
-
-    Ids are cut into ranges, each sorted by itself. The first row of a range is
-    also dealt to the range before, as the neighbour of its last row.
-    """
-    rows = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
-    low, high, n = rows.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-    if low is None:
-        return rows.withColumn("next_text", F.col("text"))
-    blocks = min(MAX_BLOCKS, n // DOCS_PER_BLOCK + 1)
-    width = (high - low) // blocks + 1
-    rows = rows.withColumn("block", F.floor((F.col("id") - low) / width))
-    firsts = sorted(rows.groupBy("block").agg(F.min("id")).collect())
-    # At most MAX_BLOCKS rows.
-    before = [(first, firsts[i - 1][0], i == 0) for i, (_, first) in enumerate(firsts)]
-    copies = docs.sparkSession.createDataFrame(before, "id long, to_block long, wraps boolean")
-    at = F.array(F.struct("block", F.lit(0).alias("copy")), F.struct(F.col("to_block").alias("block"), F.when(F.col("wraps"), 2).otherwise(1).alias("copy")))
-    dealt = rows.join(F.broadcast(copies), "id", "left").select(
-        "id", "text", F.explode(F.when(F.col("to_block").isNull(), F.slice(at, 1, 1)).otherwise(at)).alias("_at")
+def filled_cells(entries: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
+    """``n, digests, checks`` of every cell of the sketches of ``entries`` (``keys, cells, digest, sign``)."""
+    tables = F.explode(F.array(*[F.lit(t).cast("long") for t in range(TABLES)]))
+    placed = entries.select("*", tables.alias("_t")).withColumn("cell", place(F.col("digest"), F.col("_t"), F.col("cells"), attempt))
+    return placed.groupBy(*keys, "cells", "cell").agg(
+        F.sum("sign").alias("n"), F.bit_xor("digest").alias("digests"), F.bit_xor(F.xxhash64("digest")).alias("checks")
     )
-    order = Window.partitionBy("_at.block").orderBy("_at.copy", "id", "text")
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("_at.copy = 0").select("id", "text", "next_text")
-
-
-def edited(text: Column, other: Column) -> Column:
-    """``text`` with its last quarter replaced by as many characters from the start of ``other``."""
-    cut = F.floor(F.length(text) / 4).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - cut), F.substring(other, F.lit(1), cut))
-
 
-def fingerprint_versions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of each text and of an edited version, and how like they are.
 
-    One row per document: the id, ``n_chars``, ``edited_sha256``,
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``
-    (likeness to the edited text and to the next document, 0 to 1). The edited
-    version ends with text from the next document by id. A null text counts as
-    empty; equal texts have equal fingerprints, and texts without a paragraph
-    are alike. Of rows that repeat an id, the next one is the neighbour.
-    """
-    versions = with_next_text(docs, doc_id, text).withColumn("edited", edited(F.col("text"), F.col("next_text")))
-    digests = versions.select(
-        F.col("id").alias(doc_id),
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        F.array(*[paragraphs(F.col(c)) for c in ("text", "edited", "next_text")]).alias("_p"),
+def peeled(cells: DataFrame, table: int, attempt: int) -> DataFrame:
+    """Take every digest that is alone in its cell of ``table`` out of the sketch and count it in cell -1."""
+    own = F.floor(F.col("cell") / F.col("cells")) == table
+    alone = own & (F.abs("n") == 1) & (F.col("checks") == F.xxhash64("digests"))
+    change = lambda cell, n, digests, checks: F.struct(
+        cell.cast("long").alias("cell"), n.cast("long").alias("n"), digests.cast("long").alias("digests"), checks.cast("long").alias("checks")
     )
-
-    def compared(p: Column) -> Column:
-        own, new, other = p[0], p[1], p[2]
-        return F.struct(
-            written_sketch(sketch(own)).alias("fingerprint"),
-            written_sketch(sketch(new)).alias("edited_fingerprint"),
-            likeness(own, new).alias("near_edited"),
-            likeness(own, other).alias("near_next"),
-        )
-
-    return digests.withColumn("_c", let(F.col("_p"), compared)).select(doc_id, "n_chars", "edited_sha256", "_c.*")
+    zero = F.lit(0)
+    taken = [
+        change(place(F.col("digests"), F.lit(t).cast("long"), F.col("cells"), attempt), -F.col("n"), F.col("digests"), F.col("checks"))
+        for t in range(TABLES)
+        if t != table
+    ]
+    rest = change(*[F.col(c) for c in ("cell", "n", "digests", "checks")])
+    moved = F.when(alone, F.array(change(F.lit(-1), F.lit(1), zero, zero), *taken)).otherwise(F.array(rest))
+    left = cells.select("row", "pair", "cells", F.inline(moved)).groupBy("row", "pair", "cells", "cell")
+    sums = left.agg(F.sum("n").alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("checks").alias("checks"))
+    return sums.where("n != 0 or digests != 0")
+
+
+def differing(pairs: DataFrame) -> DataFrame:
+    """``row, pair, differing``: how many digests only one of the lists ``a`` and ``b`` of each pair has.
+
+    Pairs without a difference have no row. Each list holds a digest once.
+    """
+    found, attempt, left = None, 0, pairs
+    while attempt == 0 or not left.isEmpty():
+        signed = lambda side, sign: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(sign).cast("long").alias("sign")))
+        cells = (F.size("a") + F.size("b") + 4).cast("long") * (1 << attempt)
+        entries = left.select("row", "pair", cells.alias("cells"), F.inline(F.concat(signed(F.col("a"), 1), signed(F.col("b"), -1))))
+        state = filled_cells(entries, ["row", "pair"], attempt).where("n != 0 or digests != 0")
+        for i in range(PEELINGS * (1 + attempt)):
+            state = peeled(state, i % TABLES, attempt)
+        n = F.sum(F.when(F.col("cell") == -1, F.col("n")).otherwise(0))
+        done = written(state.groupBy("row", "pair").agg(n.alias("differing"), F.count_if(F.col("cell") >= 0).alias("stuck")), "differing")
+        whole = done.where("stuck = 0").drop("stuck")
+        found = whole if found is None else found.unionAll(whole)
+        left = left.join(done.where("stuck > 0").select("row", "pair"), ["row", "pair"], "left_semi")
+        attempt += 1
+    return found
+
+
+def sketches(digests: DataFrame, columns: list[str]) -> DataFrame:
+    """``row`` and a map from the number of a column to its sketch as text: count and digests of each filled cell."""
+    of_column = lambda i: lambda d: F.struct(F.lit(i).alias("column"), d.alias("digest"))
+    numbered = [F.transform(c, of_column(i)) for i, c in enumerate(columns)]
+    sized = [F.lit(FINGERPRINT_CELLS).cast("long").alias("cells"), F.lit(1).cast("long").alias("sign")]
+    cells = filled_cells(digests.select("row", F.inline(F.concat(*numbered))).select("*", *sized), ["row", "column"])
+    text = F.format_string("%d.%d.%x", "cell", "n", "digests")
+    lines = cells.groupBy("row", "column").agg(F.array_join(F.sort_array(F.collect_list(text)), " ").alias("sketch"))
+    return lines.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("column", "sketch"))).alias("sketches"))
+
+
+def compare_versions(
+    versions: DataFrame, text: str = "text", others: tuple[str, ...] = ("edited",), fingerprints: tuple[str, ...] = ("text",)
+) -> DataFrame:
+    """``versions`` without its texts, with a fingerprint of each and how like ``text`` is to the others.
+
+    Each row holds a text and other versions of it. ``<name>_fingerprint`` is
+    added for the columns in ``fingerprints`` and ``near_<name>`` for those in
+    ``others``: shared paragraphs over all paragraphs of the two texts, 0 to 1.
+    A null text counts as empty; equal texts have equal fingerprints, and texts
+    without a paragraph are alike. Repeated rows are compared each. Texts of any
+    length are taken whole.
+    """
+    texts = list(dict.fromkeys([text, *others, *fingerprints]))
+    kept = [c for c in versions.columns if c not in texts and c != "row"]
+    listed = [paragraphs(text_or_empty(c)).alias(f"_d{i}") for i, c in enumerate(texts)]
+    digests = written(versions.select(F.monotonically_increasing_id().alias("row"), *kept, *listed), "digests")
+    at = {c: f"_d{i}" for i, c in enumerate(texts)}
+    total = digests.agg(F.sum(sum((F.size(c) for c in at.values()), F.lit(0)))).first()[0] or 0
+    dealt = digests.repartition(total // DIGESTS_PER_TASK + 1, "row")
+    pairs = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(at[text]).alias("a"), F.col(at[o]).alias("b")) for i, o in enumerate(others)])
+    found = differing(dealt.select("row", F.inline(pairs)))
+    counts = found.groupBy("row").agg(*[F.max(F.when(F.col("pair") == i, F.col("differing"))).alias(f"_n{i}") for i in range(len(others))])
+    drawn = sketches(dealt, [at[c] for c in fingerprints])
+    both = lambda o: F.size(at[text]) + F.size(at[o])
+    differ = lambda i: F.coalesce(F.col(f"_n{i}"), F.lit(0))
+    near = [
+        F.when(both(o) == 0, 1.0).otherwise((both(o) - differ(i)) / (both(o) + differ(i))).alias(f"near_{o}") for i, o in enumerate(others)
+    ]
+    prints = [F.coalesce(F.col("sketches")[i], F.lit("")).alias(f"{c}_fingerprint") for i, c in enumerate(fingerprints)]
+    return dealt.join(drawn, "row", "left").join(counts, "row", "left").select(*kept, *prints, *near)

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.llm.fingerprints import fingerprint_versions
 from genoframe.llm.language import identify_languages
 from genoframe.llm.mixing import mix_sources, words_taken
 from genoframe.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +18,7 @@ from genoframe.llm.pieces import digest_encodings
 from genoframe.llm.quality import judge_quality
 from genoframe.llm.sharding import assign_shards
 from genoframe.llm.token_counts import count_section_tokens
+from genoframe.llm.toxicity import score_toxicity
 from genoframe.llm.url_filters import UNWANTED_PHRASES, judge_urls, phrase_rule, site_rule
 from genoframe.sources.tables import load_table
 
@@ -67,11 +67,6 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digest_encodings(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
 
 
-def paragraph_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of versions with a new last quarter."""
-    return fingerprint_versions(load_table(spark, tables_dir, "documents"))
-
-
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdicts of all documents, scored against those labelled as good."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
@@ -92,6 +87,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs, training=~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, load_table(spark, tables_dir, "labels"), training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much a mix of half again all words takes from each document, by the sources' weights."""
     sized, mix = mix_sources(load_table(spark, tables_dir, "documents"), source_weight, MIX_SHARE)
