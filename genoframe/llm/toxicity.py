@@ -130,8 +130,8 @@ def score_toxicity(
     ``labels`` has the ids and ``toxic`` (1 for a confirmed toxic text); an id
     may be labelled again. ``training`` is a condition on the id that documents
     must meet to be learned from. The fit sees at most ``toxic_texts`` confirmed
-    toxic texts and ``unlabelled_texts`` of all texts, those that hash lowest, of
-    up to ``longest`` characters each; every text is scored whole. ``prior`` is
+    toxic texts and ``unlabelled_texts`` of all texts, drawn by a hash, of up
+    to ``longest`` characters each; every text is scored whole. ``prior`` is
     the share of toxic texts, by default that among the labelled ones.
 
     A null or empty text gets the score of a text without any telling word.
@@ -142,12 +142,17 @@ def score_toxicity(
     known = labels.where(learned).where("toxic is not null")
     n, n_toxic = known.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") == 1)).first()
     usable = docs.where(learned & (F.length(text) <= longest)).select(doc_id, text)
-    lowest = lambda df, *by, n: df.orderBy(F.xxhash64(*by), *by).limit(n)
-    ids = lowest(known.where("toxic = 1").select(doc_id).distinct(), doc_id, n=toxic_texts)
-    read = lambda df, n: [word_starts(r[0]) for r in lowest(df, doc_id, text, n=n).select(text).toLocalIterator()]
-    toxic = read(usable.join(F.broadcast(ids), doc_id, "left_semi"), toxic_texts)
+
+    def sample(df: DataFrame, by: list[str], rows: int, n: int) -> DataFrame:
+        """``n`` rows of about ``rows``. A few times as many are drawn by hash, so that no task sorts more."""
+        drawn = F.xxhash64(*by)
+        return df.where(F.pmod(drawn, F.lit(rows // (4 * n) + 1)) == 0).orderBy(drawn, *by).limit(n)
+
+    read = lambda df, rows, n: [word_starts(r[0]) for r in sample(df, [doc_id, text], rows, n).select(text).toLocalIterator()]
+    ids = sample(known.where("toxic = 1").select(doc_id).distinct(), [doc_id], n_toxic, toxic_texts)
+    toxic = read(usable.join(F.broadcast(ids), doc_id, "left_semi"), 0, toxic_texts)
     share = prior if prior is not None else min(max(n_toxic / n, 0.001), 0.999) if n else 0.5
-    weights, constant = fit(toxic, read(usable, unlabelled_texts) if toxic else [], share)
+    weights, constant = fit(toxic, read(usable, docs.count(), unlabelled_texts) if toxic else [], share)
     telling = np.flatnonzero(weights)
     values = weights[telling]
 

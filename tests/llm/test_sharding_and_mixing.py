@@ -75,3 +75,11 @@ def test_mixed_documents_keep_words_and_columns(spark):
     # Twice the words is every document twice, whole but for the white space in front.
     assert sorted((r.doc_id, r.text) for r in got) == sorted((i, t.lstrip()) for i, t, *_ in rows for _ in range(2))
     assert mixed_documents(docs.limit(0), lambda i: 1, 1.5).count() == 0
+
+
+def test_the_mix_does_not_depend_on_partitions(spark):
+    rows = [(i % 700, f"w{i % 5} " * (i % 200), f"s{i % 4}") for i in range(1400)] + [(1, "same words", "s1")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    splits = [docs.coalesce(1), docs.repartition(3, "source"), docs.orderBy(F.desc("text")).repartition(7)]
+    taken = [sorted((r.doc_id, r.size, r.taken) for r in words_taken(*mix_sources(d, lambda i: (5, 2, 1)[i % 3], 1.5)).collect()) for d in splits]
+    assert taken[0] == taken[1] == taken[2]

@@ -11,12 +11,13 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from genoframe.llm.fingerprints import differing, fingerprint_versions
+from genoframe.llm.fingerprints import compare_versions, differing
 from genoframe.llm.language import codes_of, count_pieces, identify_languages, learn
 from genoframe.llm.pieces import digest_encodings, encode_documents
 from genoframe.llm.preferences import format_preferences
 from genoframe.llm.quality import judge_quality
 from genoframe.llm.token_counts import count_section_tokens, load_encoding, tokens_between
+from genoframe.llm.toxicity import score_toxicity
 from genoframe.llm.url_filters import judge_urls, phrase_rule, site_rule
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,30 +148,61 @@ def test_preferences_share_their_prompt(spark):
     assert (got[3].prompt, got[3].rejected) == ("", "")
 
 
-def test_sketches_recover_all_differences(spark):
+def test_differing_digests_are_counted(spark):
     rnd = random.Random(6)
     rows = []
-    for n in (0, 1, 5, 30, 60, 300):
-        common = [rnd.getrandbits(63) for _ in range(n)]
-        rows.append((common + [rnd.getrandbits(63) for _ in range(n // 2)], common + [rnd.getrandbits(63) for _ in range(n)]))
-    got = spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", differing(F.col("a"), F.col("b")).alias("d"))
-    assert all(r.d == len(set(r.a) ^ set(r.b)) for r in got.collect())
+    for i, (shared, own, other) in enumerate([(0, 0, 0), (5, 0, 0), (5, 1, 0), (0, 1, 1), (30, 20, 10), (0, 400, 500), (9, 3000, 1)] * 6):
+        digests = rnd.sample(range(-(1 << 63), 1 << 63), shared + own + other)
+        rows.append((i, 0, digests[: shared + own], digests[:shared] + digests[shared + own :], own + other))
+    pairs = spark.createDataFrame(rows, "row long, pair int, a array<long>, b array<long>, n int")
+    got = {r.row: r.differing for r in differing(pairs).collect()}
+    assert got == {r[0]: r[4] for r in rows if r[4]}
 
 
 def test_fingerprints_of_versions(spark):
     texts = ["".join(f"line {i} {k}\n" for k in range(20)) for i in range(30)] + odd_texts(20)
     texts.append("One line. With 3.5 sentences... Or so! 日本。語？ Is it? Yes.  No")
-    texts.append(texts[0])
-    got = {r.doc_id: r for r in fingerprint_versions(table(spark, texts)).collect()}
-    for i, t in enumerate(texts):
-        own, other = t or "", texts[(i + 1) % len(texts)] or ""
-        cut = len(own) // 4
-        new = own[: len(own) - cut] + other[:cut]
-        sets = [{x for x in re.split(r"\n|(?<=[.!?]) |(?<=[。！？]) ?", v) if x} for v in (own, new, other)]
-        like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
-        assert (got[i].n_chars, got[i].edited_sha256) == (len(own), hashlib.sha256(new.encode()).hexdigest())
-        assert abs(got[i].near_edited - like(sets[0], sets[1])) < 1e-9 and abs(got[i].near_next - like(sets[0], sets[2])) < 1e-9
-    assert got[0].fingerprint == got[len(texts) - 1].fingerprint != got[1].fingerprint
+    texts += [texts[0], "A sentence. " * 20000, " ".join(f"Sentence {i}." for i in range(50000))]
+    others = [(t or "")[: len(t or "") * 3 // 4] + (texts[i - 1] or "")[:200] for i, t in enumerate(texts)]
+    versions = spark.createDataFrame(list(zip(range(len(texts)), texts, others, others)), "doc_id long, text string, edited string, row string")
+    got = {r.doc_id: r for r in compare_versions(versions.repartition(3), fingerprints=("text", "edited")).collect()}
+    for i, (t, new) in enumerate(zip(texts, others)):
+        a, b = [{x for x in re.split(r"\n|(?<=[.!?]) |(?<=[。！？]) ?", v or "") if x} for v in (t, new)]
+        assert abs(got[i].near_edited - (len(a & b) / len(a | b) if a | b else 1.0)) < 1e-9
+    assert got[0].text_fingerprint == got[texts.index(texts[0], 1)].text_fingerprint != got[1].text_fingerprint
+    assert len({r.text_fingerprint for r in got.values()}) > 50
+    assert compare_versions(versions.limit(0)).count() == 0
+
+
+def test_toxic_texts_are_found_without_clean_labels(spark):
+    rnd = random.Random(3)
+    # Made-up words; the ones that start with "grr" stand for insults.
+    word = lambda toxic: f"grr{rnd.choice('abcdef')}o" if toxic and rnd.random() < 0.1 else "".join(rnd.choices("abcdefghij", k=5))
+    rows = [(i, " ".join(word(i % 5 == 0) for _ in range(rnd.randint(60, 200)))) for i in range(600)]
+    rows += [(1000, None), (1001, ""), (1002, "a clean text " * 9), (1003, "x" * 3_000_000), (1003, "grrao " * 400_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("clash")).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 600, 2)] + [(7, None)], "doc_id long, toxic int")
+    got = score_toxicity(docs, labels, training=F.col("doc_id") % 3 != 0).collect()
+    assert len(got) == len(rows)
+    unseen = [(r.doc_id % 5 == 0, r.score) for r in got if r.doc_id < 600 and r.doc_id % 3 == 0]
+    assert sum((score >= 0.5) == toxic for toxic, score in unseen) >= 0.97 * len(unseen)
+    assert all(0 <= r.score < 0.5 for r in got if r.doc_id in (1000, 1001, 1002))
+    assert sorted(r.score >= 0.5 for r in got if r.doc_id == 1003) == [False, True]
+    assert score_toxicity(docs, labels.limit(0)).where("score != 0").count() == 0
+    assert score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_a_language_without_trusted_documents_can_lose_junk(spark):
+    rnd = random.Random(9)
+    clean = lambda k: " ".join(f"{k}{'abcdefghij'[rnd.randrange(10)]}{'klmnopqrst'[rnd.randrange(10)]}" for _ in range(80))
+    # Made-up languages; every tenth text is junk of symbols, with words of its own language.
+    junk = lambda k: " ".join(rnd.choice(["###", "$$$|", f"{k}{'abcdefghij'[rnd.randrange(10)]}&&&", "%%"]) + "*" * rnd.randrange(4) for _ in range(80))
+    rows = [(i, junk(k) if i % 10 == 0 else clean(k), k) for i, k in enumerate("xxyxz" * 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id % 10 != 0 and lang != 'z'").select("doc_id")
+    got = {r.doc_id: r for r in judge_quality(docs, trusted, lang="lang").collect()}
+    # In "x" and "y" the same junk is found by its words.
+    assert all(r.kept == (i % 10 != 0) for i, r in got.items() if not r.base_failed)
 
 
 def test_url_rules(spark):
