@@ -188,18 +188,6 @@ SELECT sample_a, sample_b, inter::BIGINT AS intersection, (za.size + zb.size - i
 FROM i JOIN z za ON za.sample_id = sample_a JOIN z zb ON zb.sample_id = sample_b
 """
 
-# Bits of precision of the distinct-count sketch: 2^16 registers, about 0.4% error.
-HLL_LG_K = 16
-
-
-def approx_distinct_kmers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sample, the number of distinct 11-mers estimated from a mergeable HLL sketch."""
-    sketches = short_read_kmers(spark, tables_dir).groupBy("sample_id").agg(
-        F.hll_sketch_agg("kmer", HLL_LG_K).alias("sketch")
-    )
-    return sketches.select("sample_id", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_est"))
-
-
 # Misra-Gries counters per sample: estimates are low by under 1/2001 of the total.
 HEAVY_CAPACITY = 2000
 HEAVY_REPORT_SHARE = 0.0005

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same_rows, duck_for
 from genoframe.operators import kmers as km
-from genoframe.plans import kmers
+from genoframe.plans import catalogue, kmers
 
 CASES = [
     (kmers.kmer_counts, kmers.FREQUENT_SHORT_READ_KMERS_SQL),
@@ -72,7 +72,7 @@ def _exact_sets(spark, tables_dir):
 
 def test_approx_distinct_within_two_percent(spark, small_dir):
     sets = _exact_sets(spark, small_dir)
-    est = {r["sample_id"]: r["distinct_est"] for r in kmers.approx_distinct_kmers(spark, small_dir).collect()}
+    est = {r["sample_id"]: r["distinct_est"] for r in catalogue.approx_distinct_kmers(spark, small_dir).collect()}
     assert set(est) == set(sets)
     for s, counts in sets.items():
         assert abs(est[s] - len(counts)) <= 0.02 * len(counts)
