@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.text import count_char
 from genoframe.operators import intervals as iv
 from genoframe.operators.ordering import number_rows, running_sums
+from genoframe.operators.seeds import PIECE, genome_pieces
 from genoframe.plans.sql_common import DEFAULT_CHROMOSOMES_SQL
 from genoframe.sources import genome, tables
 
@@ -105,17 +106,15 @@ def _has_border(motif: str) -> bool:
 def genome_motif_sites(spark: SparkSession, tables_dir: str, motif: str = MOTIF) -> DataFrame:
     """Every 1-based position where the motif starts, any case, forward strand, across line breaks.
 
-    Each line is joined to the first ``len(motif) - 1`` bases of the next line,
-    and sites starting in the line are found in that string. A motif that
+    The genome is searched in pieces that go on into the next one by all but
+    one of the motif's bases, however short its lines are. A motif that
     cannot overlap itself (GAATTC cannot) is found by splitting on it;
     otherwise every window is tested.
     """
     m = motif.upper()
-    lines = _raw_lines(spark, tables_dir).withColumn("line", F.upper("line"))
-    nxt = lines.select("chrom", (F.col("line_no") - 1).alias("line_no"), F.col("line").alias("_next"))
-    joined = lines.join(nxt, ["chrom", "line_no"], "left")
-    text = F.concat(F.col("line"), F.coalesce(F.col("_next").substr(F.lit(1), F.lit(len(m) - 1)), F.lit("")))
-    joined = joined.select("chrom", "offset", "width", text.alias("_t"))
+    kept = genome.kept_genome_lines(tables.load_table(spark, tables_dir, tables.GENOME_FASTA))
+    lines = kept.select("chrom", F.col("raw_line_no").alias("line_no"), F.upper("line").alias("bases"))
+    joined = genome_pieces(lines, len(m) - 1, PIECE).select("chrom", F.col("start").alias("offset"), F.col("bases").alias("_t"))
     if not _has_border(m):
         pieces = F.split(F.col("_t"), m, -1)
         starts = F.aggregate(
@@ -128,13 +127,13 @@ def genome_motif_sites(spark: SparkSession, tables_dir: str, motif: str = MOTIF)
                 ),
             ),
         )
-        sites = joined.select("chrom", "offset", "width", F.explode(starts).alias("_i"))
+        sites = joined.select("chrom", "offset", F.explode(starts).alias("_i"))
     else:
-        windows = F.sequence(F.lit(1), F.col("width"))
-        sites = joined.select("chrom", "offset", "width", "_t", F.explode(windows).alias("_i")).where(
+        windows = F.sequence(F.lit(1), F.greatest(F.length("_t"), F.lit(1)))
+        sites = joined.select("chrom", "offset", "_t", F.explode(windows).alias("_i")).where(
             F.col("_t").substr(F.col("_i"), F.lit(len(m))) == m
         )
-    return sites.where(F.col("_i") <= F.col("width")).select(
+    return sites.where(F.col("_i") <= PIECE).select(
         "chrom", (F.col("offset") + F.col("_i")).alias("pos")
     )
 

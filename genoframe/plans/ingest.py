@@ -2,7 +2,8 @@
 
 Every job takes a Spark session and the folder holding the raw tables
 (``sample_bed``, ``panel_bed``, ``genome_fasta``, ``sample_manifest``,
-``sample_reads``, ``documents``) and returns a DataFrame without acting on it.
+``sample_reads``, ``documents``). Those that set lines aside write both kinds in
+one pass; the others return a DataFrame without acting on it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from genoframe.plans.sql_common import (
     DEFAULT_CHROMOSOMES_SQL,
     REGION_RECORDS_SQL,
 )
-from genoframe.sources import bed, genome, manifest, reads, tables, text
+from genoframe.sources import bed, fs, genome, manifest, reads, tables, text
 
 
 def sample_bed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +42,16 @@ def genome_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genome.read_genome(tables.load_table(spark, tables_dir, tables.GENOME_FASTA))
 
 
-def read_bed6(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed BED6 intervals of every sample BED line that is a valid record."""
-    return fragments(spark, tables_dir)
+def set_apart(parsed: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Write parsed lines to ``output_dir``, valid and invalid ones apart, and return the valid ones."""
+    path = f"{output_dir or fs.scratch_dir(parsed.sparkSession, name)}/lines"
+    bed.write_parsed(parsed, path)
+    return bed.read_parsed(parsed, path)
+
+
+def read_bed6(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A typed interval table of the sample BED files, written to ``output_dir`` with the malformed lines beside it."""
+    return set_apart(bed.parse_bed6(sample_bed_lines(spark, tables_dir)), "bed6", output_dir).select(*bed.RECORD_COLUMNS)
 
 
 BED6_RECORDS_OF_SAMPLES_SQL = BED6_RECORDS_SQL.format(table="sample_bed")
@@ -71,9 +79,14 @@ WHERE NOT (len(f) >= 6
 """
 
 
-def read_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_regions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Region lines of the sample BED files; lines that are none are written beside them, with the reason."""
+    return set_apart(bed.parse_regions(sample_bed_lines(spark, tables_dir)), "regions", output_dir).select(*bed.REGION_COLUMNS)
+
+
+def read_regions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sample BED lines as regions: chromosome, start, end, source file and line position."""
-    return bed.read_regions(sample_bed_lines(spark, tables_dir))
+    return sample_regions(spark, tables_dir, output_dir).select("bed_path", F.col("line_no").alias("ordinal"), "chrom", "start_pos", "end_pos")
 
 
 SAMPLE_REGIONS_SQL = f"""

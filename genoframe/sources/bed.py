@@ -13,7 +13,7 @@ kept as written, and the operators decide what they mean.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.bed import (
@@ -25,6 +25,7 @@ from genoframe.functions.bed import (
 )
 
 RECORD_COLUMNS = ["bed_path", "line_no", "chrom", "start_pos", "end_pos", "name", "score", "strand"]
+REGION_COLUMNS = ["bed_path", "line_no", "chrom", "start_pos", "end_pos"]
 REJECT_COLUMNS = ["bed_path", "line_no", "line", "reason"]
 
 
@@ -84,7 +85,7 @@ def region_records(lines: DataFrame) -> DataFrame:
     return (
         parse_regions(lines)
         .where(F.col("reason").isNull())
-        .select("bed_path", "line_no", "chrom", "start_pos", "end_pos")
+        .select(*REGION_COLUMNS)
     )
 
 
@@ -93,11 +94,21 @@ def region_rejects(lines: DataFrame) -> DataFrame:
     return parse_regions(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def read_regions(lines: DataFrame) -> DataFrame:
-    """Regions named by source file and position: ``bed_path, ordinal, chrom, start_pos, end_pos``."""
-    return region_records(lines).withColumnRenamed("line_no", "ordinal").select(
-        "bed_path", "ordinal", "chrom", "start_pos", "end_pos"
-    )
+def write_parsed(parsed: DataFrame, path: str) -> dict[str, int]:
+    """Write parsed lines in one pass, the valid ones under ``valid=true`` and the others, with the reason, under ``valid=false``.
+
+    Returns how many are ``valid`` and how many ``set_aside``, counted on the way.
+    """
+    counts, valid = Observation(), F.col("reason").isNull()
+    watched = parsed.withColumn("valid", valid).observe(counts, F.count_if(valid).alias("valid"), F.count_if(~valid).alias("set_aside"))
+    watched.write.partitionBy("valid").parquet(path)
+    return counts.get
+
+
+def read_parsed(parsed: DataFrame, path: str, valid: bool = True) -> DataFrame:
+    """The valid lines that ``write_parsed`` made of ``parsed``, or those set aside."""
+    schema = parsed.withColumn("valid", F.lit(True)).schema
+    return parsed.sparkSession.read.schema(schema).parquet(path).where(F.col("valid") == valid).drop("valid")
 
 
 def read_bed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

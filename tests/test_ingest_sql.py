@@ -4,6 +4,7 @@ import pytest
 
 from oracle import assert_same_rows, duck_for
 from genoframe.plans import ingest, text
+from genoframe.sources import bed
 
 CASES = [
     (ingest.read_bed6, ingest.BED6_RECORDS_OF_SAMPLES_SQL),
@@ -25,3 +26,12 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), duck_for(tables_dir), sql)
+
+
+def test_lines_are_set_aside_with_reasons(spark, small_dir, tmp_path):
+    valid = ingest.read_regions(spark, small_dir, str(tmp_path)).count()
+    parsed = bed.parse_regions(ingest.sample_bed_lines(spark, small_dir))
+    aside = bed.read_parsed(parsed, str(tmp_path / "lines"), valid=False)
+    assert aside.where("reason is null").count() == 0
+    assert valid + aside.count() == ingest.sample_bed_lines(spark, small_dir).count()
+    assert bed.write_parsed(parsed, str(tmp_path / "again")) == {"valid": valid, "set_aside": aside.count()}

@@ -43,3 +43,14 @@ def test_quality_summary_runs(spark, small_dir):
     for r in rows:
         if r["n_bases"]:
             assert 0 <= r["q20_share"] <= 1 and r["mean_quality"] >= 0
+
+
+def test_motif_sites_across_short_and_blank_lines(spark, tmp_path):
+    # A made-up chromosome of which some lines are empty or shorter than the motif.
+    text = "ccGAATTCgaattcGAATTGAATTCx" * 3
+    cuts = [0, 3, 3, 4, 5, 9, 30, 31, 33, 33, 50, len(text)]
+    rows = [("chr1.fa", 0, ">chr1")] + [("chr1.fa", 2 * i + 1, text[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "genome_fasta.parquet"))
+    for motif in ("GAATTC", "TT", "AA", "GAATTCG"):
+        want = {i + 1 for i in range(len(text)) if text[i : i + len(motif)].upper() == motif}
+        assert {r.pos for r in genome.genome_motif_sites(spark, str(tmp_path), motif).collect()} == want
