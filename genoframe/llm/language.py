@@ -150,14 +150,18 @@ def classify(texts: list[str | None], ref: Reference) -> tuple[list[str], np.nda
     return [ref.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)], score
 
 
-def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str, per_language: int) -> dict[str, list[str]]:
-    """Up to ``per_language`` texts of each language, those whose ids hash lowest."""
+def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str, per_language: int, chars: int) -> dict[str, list[str]]:
+    """The first ``chars`` characters of up to ``per_language`` texts of each language, those whose ids hash lowest.
+
+    Of an id that is repeated, one text is taken.
+    """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     lowest = Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id)
     chosen = usable.select(doc_id, lang).withColumn("_n", F.row_number().over(lowest)).where(F.col("_n") <= per_language)
     ids = [r[0] for r in chosen.select(doc_id).distinct().collect()]
     found: dict[str, list[str]] = {}
-    for r in sorted(usable.where(F.col(doc_id).isin(ids)).select(lang, doc_id, text).collect()):
+    first = F.min(F.substring(text, 1, chars)).alias("text")
+    for r in sorted(usable.where(F.col(doc_id).isin(ids)).groupBy(lang, doc_id).agg(first).collect()):
         found.setdefault(r[0], []).append(r[2])
     return found
 
@@ -177,9 +181,10 @@ def identify_languages(
     and at most ``reference_chars`` of their characters are used. Predictions
     read nothing but the text. A text without a letter, or null, is ``und``
     with score 0; so is every text when there is nothing to learn from. Equal
-    estimates go to the first language by name. Repeated rows are kept.
+    estimates go to the first language by name. Repeated rows are kept, columns
+    named like the new ones are replaced, and texts of any length are read whole.
     """
-    ref = learn(labelled_sample(docs.where(training), doc_id, text, lang, per_language), reference_chars)
+    ref = learn(labelled_sample(docs.where(training), doc_id, text, lang, per_language, reference_chars), reference_chars)
     # As a plain tuple, which workers can read without this package.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(ref))
 
@@ -197,5 +202,7 @@ def identify_languages(
                     start, size = i, 0
             yield pd.DataFrame({"lang_pred": names, "score": np.concatenate([np.zeros(0), *scores])})
 
-    predicted = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text))
-    return docs.withColumn("_p", predicted).select(*docs.columns, "_p.lang_pred", "_p.score")
+    # Called so, it runs once for each text, even where a filter and a column both use what it returns.
+    predicted = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col(text))
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.withColumn("_p", predicted).select(*kept, "_p.lang_pred", "_p.score")
