@@ -15,11 +15,12 @@ from genoframe.llm.language import identify_languages
 from genoframe.llm.mixing import mix_sources, words_taken
 from genoframe.llm.near_duplicates import near_duplicate_groups
 from genoframe.llm.pieces import digest_encodings
+from genoframe.llm.preferences import preference_records
 from genoframe.llm.quality import judge_quality
 from genoframe.llm.sharding import assign_shards
 from genoframe.llm.token_counts import count_section_tokens
 from genoframe.llm.toxicity import score_toxicity
-from genoframe.llm.url_filters import UNWANTED_PHRASES, judge_urls, phrase_rule, site_rule
+from genoframe.llm.url_filters import UNWANTED_PHRASES, judge_urls, phrase_rule, read_rules, site_rule
 from genoframe.sources.tables import load_table
 
 SHARDS = 40
@@ -101,7 +102,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words_taken(sized, mix).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its address."""
+def conversation_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What rated pairs of conversations share, how the preferred one goes on and how the rejected one does."""
+    return preference_records(load_table(spark, tables_dir, "preferences"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str, filter_list: str | None = None) -> DataFrame:
+    """Allow or block every page by its address, also by the rules of the file ``filter_list`` if one is given."""
     rules = [site_rule(*r) for r in SITE_RULES] + [phrase_rule(p) for p in UNWANTED_PHRASES]
+    rules += read_rules(spark, filter_list) if filter_list else []
     return judge_urls(load_table(spark, tables_dir, "pages"), rules)

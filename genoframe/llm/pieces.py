@@ -185,7 +185,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
     """``docs`` with ``ids``, the pieces of each whole text, and ``decoded``, the text they stand for.
 
     A null or empty text has no ids and decodes to an empty text. Begin and end
-    marks are not added. The model file must lie at ``model_path`` on the
+    marks are not added, and columns named like the new ones are replaced. The model file must lie at ``model_path`` on the
     driver and on every executor.
     """
 
@@ -199,7 +199,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
             yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "decoded": decoded})
 
     made = F.pandas_udf(run, "ids array<int>, decoded string")(F.col(text))
-    return docs.withColumn("_m", made).select(*docs.columns, "_m.ids", "_m.decoded")
+    return docs.withColumn("_m", made).select(*[c for c in docs.columns if c not in ("ids", "decoded")], "_m.ids", "_m.decoded")
 
 
 def digest_encodings(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -221,4 +221,5 @@ def digest_encodings(docs: DataFrame, model_path: str, text: str = "text") -> Da
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     made = F.pandas_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")(F.col(text))
-    return docs.withColumn("_m", made).select(*docs.columns, "_m.n_tokens", "_m.ids_sha256", "_m.decoded_sha256")
+    kept = [c for c in docs.columns if c not in ("n_tokens", "ids_sha256", "decoded_sha256")]
+    return docs.withColumn("_m", made).select(*kept, "_m.n_tokens", "_m.ids_sha256", "_m.decoded_sha256")

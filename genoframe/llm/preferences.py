@@ -36,21 +36,14 @@ def learned_spans(turns: Column) -> Column:
     return F.aggregate(turns, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
 
 
-def format_preferences(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
-    """One row per pair: ``prompt``, ``n_prompt_turns``, and for both sides the completion and its learned spans.
+def split_pairs(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
+    """One row per pair: ``n_prompt_turns``, the turns that both sides begin with, and those that follow on each side.
 
     ``turns`` has the pair's id, ``side`` (``chosen`` or ``rejected``), ``turn``,
     ``role`` and ``text``. Turns are put in the order of ``turn``; repeated rows
-    count once, and turns with the same number follow by role and text. A null
-    role or text is an empty one. Sides that are equal leave empty completions,
-    and a side without turns an empty one with an empty prompt. Other columns
-    are not read; a null id makes a pair like any other.
+    count once, and turns with the same number follow by role and text.
     """
-    one = F.struct(
-        F.col("turn").cast("long").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    one = F.struct(F.col("turn").cast("long").alias("turn"), "role", "text")
     side = lambda name: F.sort_array(F.collect_set(F.when(F.col("side") == name, one))).alias(name)
     pairs = turns.groupBy(pair).agg(side("chosen"), side("rejected"))
     said = lambda t: F.struct(t["role"], t["text"])
@@ -59,13 +52,42 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
     first = F.array_position(same, F.lit(False)).cast("int")
     shared = F.when(first > 0, first - 1).otherwise(F.size("chosen"))
     rest = lambda name: F.slice(name, F.col("n_prompt_turns") + 1, F.size(name))
-    split = pairs.withColumn("n_prompt_turns", shared).select(
+    return pairs.withColumn("n_prompt_turns", shared).select(
         pair,
         "n_prompt_turns",
         F.slice("chosen", F.lit(1), F.col("n_prompt_turns")).alias("prompt"),
         rest("chosen").alias("chosen"),
         rest("rejected").alias("rejected"),
     )
+
+
+def preference_records(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
+    """``prompt``, ``chosen`` and ``rejected`` as lists of role and text, for pairs that can be learned from.
+
+    Both sides must have gone on after the shared turns with the assistant's, and
+    no turn may lack its role or text. Texts stay as they are.
+    """
+    split = split_pairs(turns, pair)
+    complete = lambda name: F.forall(name, lambda t: t["role"].isNotNull() & t["text"].isNotNull())
+    answered = lambda name: F.coalesce(F.get(name, F.lit(0))["role"] == LEARNED_ROLE, F.lit(False))
+    plain = lambda name: F.transform(name, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(name)
+    names = ("prompt", "chosen", "rejected")
+    usable = split.where(answered("chosen") & answered("rejected") & complete("prompt") & complete("chosen") & complete("rejected"))
+    return usable.select(pair, *map(plain, names))
+
+
+def format_preferences(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
+    """One row per pair: ``prompt``, ``n_prompt_turns``, and for both sides the completion and its learned spans.
+
+    ``turns`` has the pair's id, ``side`` (``chosen`` or ``rejected``), ``turn``,
+    ``role`` and ``text``. Turns are put in the order of ``turn``; repeated rows
+    count once, and turns with the same number follow by role and text. A null
+    role or text is an empty one. Sides that are equal leave empty completions,
+    and a side without turns an empty one with an empty prompt. Other columns
+    are not read; a null id makes a pair like any other.
+    """
+    filled = turns.withColumn("role", F.coalesce("role", F.lit(""))).withColumn("text", F.coalesce("text", F.lit("")))
+    split = split_pairs(filled, pair)
     return split.select(
         pair,
         "n_prompt_turns",

@@ -111,7 +111,7 @@ def scores_of(texts: list[str | None], weights: np.ndarray, constant: float) ->
         for buckets, n in map(word_starts, in_pieces(text)):
             total, n_words = total + float(weights[buckets].sum()), n_words + n
         z[i] += 100.0 * total / (n_words + DAMPING)
-    return 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+    return np.where(z == -np.inf, 0.0, 1 / (1 + np.exp(-np.clip(z, -700, 700))))
 
 
 def score_toxicity(

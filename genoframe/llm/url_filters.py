@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,6 +41,34 @@ def phrase_rule(phrase: str, verdict: str = "block") -> Rule:
     return Rule(None, verdict, "(?<![a-z0-9])" + "[^a-z0-9]".join(words) + "(?![a-z0-9])", tuple(words))
 
 
+def filter_rule(line: str) -> Rule | None:
+    """A rule from a line of a filter list in the syntax of ad blockers; null for comments, empty lines and options.
+
+    ``||`` stands for the start of a host or of a subdomain, ``|`` for the start
+    or end of the URL, ``*`` for anything, ``^`` for a separator or the end, and
+    ``@@`` in front allows instead of blocking.
+    """
+    line = line.strip().lower()
+    if not line or line[0] in "![" or "##" in line or "$" in line:
+        return None
+    verdict, body = ("allow", line[2:]) if line.startswith("@@") else ("block", line)
+    host, body = body.startswith("||"), body.removeprefix("||")
+    start, body = not host and body.startswith("|"), body if host else body.removeprefix("|")
+    end, body = body.endswith("|"), body.removesuffix("|")
+    special = {"*": ".*", "^": "(?:[^a-z0-9_.%-]|$)"}
+    pattern = "".join(special.get(c) or re.escape(c) for c in body)
+    front = r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*\.)?" if host else "^" if start else ""
+    # A token is sure to be one of the URL's only if the rule says what stands on both its sides.
+    framed = ("/" if host or start else "*") + body + ("/" if end else "*")
+    tokens = re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", framed)
+    return Rule(None, verdict, front + pattern + ("$" if end else ""), tuple(tokens))
+
+
+def read_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """The rules of a filter list, a text file with one rule per line."""
+    return [rule for r in spark.read.text(path).collect() if (rule := filter_rule(r[0]))]
+
+
 # Phrases of gambling, drug, adult and fake-shop addresses.
 UNWANTED_PHRASES = (
     "free bets", "online casino", "casino bonus", "sports betting", "poker online", "slots online",
@@ -69,8 +97,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     """One row per page: its id, ``host``, ``path``, ``rule`` and ``verdict``.
 
     Of the named rules that fit, the longest decides and is given in ``rule``.
-    Without one, ``rule`` is null and the patterns decide: block if one that
-    blocks matches the URL, else ``default``. A null URL, or one without
+    Without one, ``rule`` is null and the patterns decide: allow if one that
+    allows matches the URL, block if one that blocks does, else ``default``. A null URL, or one without
     ``://``, has an empty host and path and fits no named rule. Repeated rows
     are judged each. ``rules`` is a parameter and goes to every task.
     """
@@ -87,11 +115,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     lower_site = F.when(F.col("name").isNull(), lower).otherwise(F.concat("host", "path"))
     fits = candidates.where(F.rlike(lower_site, F.col("pattern")))
     longest = F.max(F.when(F.col("name").isNotNull(), F.struct(F.length("name").alias("n"), "name", "verdict")))
-    found = fits.groupBy("_url").agg(longest.alias("_named"), F.bool_or(F.col("name").isNull() & (F.col("verdict") == "block")).alias("_blocked"))
+    matched = lambda verdict: F.bool_or(F.col("name").isNull() & (F.col("verdict") == verdict))
+    found = fits.groupBy("_url").agg(longest.alias("_named"), matched("block").alias("_blocked"), matched("allow").alias("_allowed"))
     return rows.join(found, "_url", "left").select(
         page_id,
         "host",
         "path",
         F.col("_named")["name"].alias("rule"),
-        F.coalesce(F.col("_named")["verdict"], F.when(F.col("_blocked"), "block").otherwise(default)).alias("verdict"),
+        F.coalesce(F.col("_named")["verdict"], F.when(F.col("_allowed"), "allow").when(F.col("_blocked"), "block").otherwise(default)).alias("verdict"),
     )

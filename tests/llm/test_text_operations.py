@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from genoframe.llm.fingerprints import compare_versions, differing
 from genoframe.llm.language import codes_of, count_pieces, identify_languages, learn
 from genoframe.llm.pieces import digest_encodings, encode_documents
-from genoframe.llm.preferences import format_preferences
+from genoframe.llm.preferences import format_preferences, preference_records
 from genoframe.llm.quality import judge_quality
 from genoframe.llm.token_counts import count_section_tokens, load_encoding, tokens_between
 from genoframe.llm.toxicity import score_toxicity
-from genoframe.llm.url_filters import judge_urls, phrase_rule, site_rule
+from genoframe.llm.url_filters import filter_rule, judge_urls, phrase_rule, read_rules, site_rule
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -152,7 +152,7 @@ def test_differing_digests_are_counted(spark):
     rnd = random.Random(6)
     rows = []
     for i, (shared, own, other) in enumerate([(0, 0, 0), (5, 0, 0), (5, 1, 0), (0, 1, 1), (30, 20, 10), (0, 400, 500), (9, 3000, 1)] * 6):
-        digests = rnd.sample(range(-(1 << 63), 1 << 63), shared + own + other)
+        digests = [rnd.getrandbits(64) - (1 << 63) for _ in range(shared + own + other)]
         rows.append((i, 0, digests[: shared + own], digests[:shared] + digests[shared + own :], own + other))
     pairs = spark.createDataFrame(rows, "row long, pair int, a array<long>, b array<long>, n int")
     got = {r.row: r.differing for r in differing(pairs).collect()}
@@ -225,3 +225,39 @@ def test_url_rules(spark):
     got = judge_urls(pages, rules).collect()
     assert len(got) == len(urls)
     assert {r.page_id: tuple(r)[1:] for r in got} == {i: cases[u] for i, u in enumerate(urls)}
+
+
+def test_filter_list_matches_every_rule_run_on_every_url(spark, tmp_path):
+    rnd = random.Random(11)
+    # Made-up addresses and rules.
+    part = lambda: "".join(rnd.choices("abc12", k=rnd.randint(1, 3)))
+    urls = [f"http{rnd.choice(['', 's'])}://{part()}.{part()}.com/{part()}/{part()}{rnd.choice(['', '?', '-x', '/'])}{part()}" for _ in range(400)]
+    forms = ["||{0}.com^", "/{0}/{1}", "|https://{0}.*/{1}|", "{0}{1}", "@@||{0}.{1}.com/*{2}", "^{0}^", "*{0}-{1}*", "{0}.com/{1}^"]
+    lines = ["! a comment", "", "site.com##.ad", "/x$script"] + [rnd.choice(forms).format(part(), part(), part()) for _ in range(3000)]
+    (tmp_path / "rules.txt").write_text("\n".join(lines))
+    rules = read_rules(spark, str(tmp_path / "rules.txt"))
+    assert len(rules) == 3000
+    verdicts = [{r.verdict for r in rules if re.search(r.pattern, u)} for u in urls]
+    want = ["allow" if "allow" in v or not v else "block" for v in verdicts]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert [got[i] for i in range(len(urls))] == want and len(set(want)) == 2
+
+
+def test_filter_rules():
+    fits = lambda line, url: bool(re.search(filter_rule(line).pattern, url))
+    assert fits("||ads.com^", "http://x.ads.com/a") and fits("||ads.com^", "http://ads.com")
+    assert not fits("||ads.com^", "http://badads.com/") and not fits("||ads.com^", "http://ads.community/")
+    assert fits("/banner/*/img", "http://x/banner/9/img.png") and not fits("|x", "http://x")
+    assert filter_rule("@@||ads.com/ok").verdict == "allow"
+
+
+def test_preference_records(spark):
+    # Made-up chat turns.
+    talk = lambda pair, side, *turns: [(pair, side, 2 * i, r, t) for i, (r, t) in enumerate(turns)]
+    hi, yes, no = ("user", "Hi"), ("assistant", "Yes"), ("assistant", "yes")
+    rows = talk(1, "chosen", hi, yes, hi) * 2 + talk(1, "rejected", hi, no) + talk(2, "chosen", hi, yes) + talk(3, "chosen", yes) + talk(3, "rejected", no)
+    rows += talk(4, "chosen", hi, yes) + talk(4, "rejected", hi, ("user", "x")) + talk(5, "chosen", hi, yes) + talk(5, "rejected", hi, no, (None, "x"))
+    rows += talk(6, "chosen", hi, yes) + talk(6, "rejected", hi, yes) + talk(7, "Chosen", hi, yes) + talk(7, "rejected", hi, no)
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    got = {r.pair_id: [[tuple(t) for t in side] for side in r[1:]] for r in preference_records(turns).collect()}
+    assert got == {1: [[hi], [yes, hi], [no]], 3: [[], [yes], [no]]}
