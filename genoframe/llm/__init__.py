@@ -10,6 +10,9 @@
 - ``language``: language of a text by cross-parsing.
 - ``mixing``: sources mixed to target weights.
 - ``url_filters``: allow and block rules over URLs.
+- ``conversation_trie``: the tree of conversations that begin alike.
+- ``spelling``: spelling variants of frequent words.
+- ``toxicity``: toxicity scores learned without clean labels.
 
 ``jobs`` applies them to the tables of a folder.
 """
