@@ -62,4 +62,4 @@ def parse_records(lines: DataFrame, key: str = "sample_id") -> DataFrame:
 
 def quality_values(quality) -> F.Column:
     """Phred scores of a quality string, as an array of ints."""
-    return F.transform(F.split(quality, ""), lambda c: F.ascii(c) - PHRED_OFFSET)
+    return F.transform(F.array_remove(F.split(quality, ""), ""), lambda c: F.ascii(c) - PHRED_OFFSET)

@@ -177,4 +177,5 @@ def region_kmer_counts(
         .groupBy(*by, F.upper("bases").alias("kmer"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return full.unionByName(short).groupBy(*by, "kmer").agg(F.sum("n").cast("long").alias("n"))
+    # A short k-mer never equals a full one, so both counts are final.
+    return full.unionByName(short)

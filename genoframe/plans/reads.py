@@ -132,19 +132,21 @@ def parse_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fastq_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample: FASTQ reads and bases, mean Phred quality, and shares of bases at Q20 and Q30."""
     records = rd.parse_records(_lines(spark, tables_dir)).where(F.col("format") == "fastq")
-    scores = records.select("sample_id", F.explode(rd.quality_values(F.col("quality"))).alias("q"))
-    per_base = scores.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("n_bases"),
-        F.avg("q").alias("mean_quality"),
-        (F.count_if(F.col("q") >= 20) / F.count(F.lit(1))).alias("q20_share"),
-        (F.count_if(F.col("q") >= 30) / F.count(F.lit(1))).alias("q30_share"),
-    )
-    per_read = records.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_reads"))
-    return per_read.join(per_base, "sample_id", "left").select(
+    values = records.select("sample_id", rd.quality_values(F.col("quality")).alias("_q"))
+    at_least = lambda least: F.size(F.filter("_q", lambda q: q >= least))
+    per_read = values.select(
         "sample_id",
-        "n_reads",
-        F.coalesce("n_bases", F.lit(0)).alias("n_bases"),
-        "mean_quality",
-        "q20_share",
-        "q30_share",
+        F.size("_q").cast("long").alias("n"),
+        F.aggregate("_q", F.lit(0).cast("long"), lambda total, q: total + q).alias("total"),
+        at_least(20).alias("q20"),
+        at_least(30).alias("q30"),
+    )
+    n_bases = F.sum("n")
+    share = lambda part: F.when(n_bases > 0, F.sum(part) / n_bases)
+    return per_read.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("n_reads"),
+        n_bases.alias("n_bases"),
+        share("total").alias("mean_quality"),
+        share("q20").alias("q20_share"),
+        share("q30").alias("q30_share"),
     )

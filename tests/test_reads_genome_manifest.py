@@ -54,3 +54,12 @@ def test_motif_sites_across_short_and_blank_lines(spark, tmp_path):
     for motif in ("GAATTC", "TT", "AA", "GAATTCG"):
         want = {i + 1 for i in range(len(text)) if text[i : i + len(motif)].upper() == motif}
         assert {r.pos for r in genome.genome_motif_sites(spark, str(tmp_path), motif).collect()} == want
+
+
+def test_quality_summary_of_hand_worked_records(spark, tmp_path):
+    # Made-up records: "!" is quality 0, "5" 20, "?" 30 and "I" 40.
+    lines = ["@a", "ACGT", "+", "!5?I", "@b", "AC", "+", "II", ">c", "ACGT"]
+    rows = [("s.fa", i, line) for i, line in enumerate(lines)] + [("t.fa", 0, ">d"), ("t.fa", 1, "AC")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "sample_reads.parquet"))
+    got = [tuple(r) for r in reads.fastq_quality_summary(spark, str(tmp_path)).collect()]
+    assert got == [("s", 2, 6, 170 / 6, 5 / 6, 4 / 6)]
