@@ -13,7 +13,7 @@ from genoframe.sources import bed, tables
 LOW_DEPTH = 20
 
 
-def deep_files_and_fragments(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _deep_files_and_fragments(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The capture run's BED files, those without a valid line included, and its fragments."""
     lines = tables.load_table(spark, tables_dir, tables.DEEP_BED)
     return lines.select("bed_path").distinct(), bed.bed6_records(lines).select("bed_path", "chrom", "start_pos", "end_pos")
@@ -21,14 +21,14 @@ def deep_files_and_fragments(spark: SparkSession, tables_dir: str) -> tuple[Data
 
 def low_coverage_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per BED file, the stretches of targets that fewer than 20 fragments cover, to be sequenced again."""
-    files, fragments = deep_files_and_fragments(spark, tables_dir)
+    files, fragments = _deep_files_and_fragments(spark, tables_dir)
     found = coverage.low_coverage(fragments, targets(spark, tables_dir).select("chrom", "start_pos", "end_pos"), files, LOW_DEPTH)
     return found.select("bed_path", "chrom", "start_pos", "end_pos", "min_depth")
 
 
 def target_coverage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per BED file and panel, how deeply the panel's target bases are covered."""
-    files, fragments = deep_files_and_fragments(spark, tables_dir)
+    files, fragments = _deep_files_and_fragments(spark, tables_dir)
     panels = targets(spark, tables_dir).select(F.col("bed_path").alias("panel_path"), "chrom", "start_pos", "end_pos")
     return coverage.panel_coverage(fragments, panels, files)
 

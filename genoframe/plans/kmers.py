@@ -172,7 +172,7 @@ FROM c, z
 def sample_kmer_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Jaccard similarity of every pair of samples sharing an 11-mer."""
     counts = short_read_counts(spark, tables_dir).select("sample_id", "kmer")
-    samples = sample_lines(load_table(spark, tables_dir, "sample_reads")).select("sample_id")
+    samples = read_lines_of(spark, tables_dir).select("sample_id")
     pairs = sim.pairwise_intersections(counts, "sample_id", ["kmer"], samples=samples)
     sizes = counts.groupBy("sample_id").agg(F.count(F.lit(1)).alias("size"))
     return sim.jaccard_from_sizes(pairs, sizes, "sample_id")

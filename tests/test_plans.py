@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from genoframe.plans import genome, ingest, intervals, kmers, manifest, reads, sequences, text
+from genoframe.plans import coverage, genome, ingest, intervals, kmers, manifest, reads, sequences, text
 
 # Jobs whose plans legitimately run Python over Arrow batches (NumPy partial
 # products and Misra-Gries summaries).
@@ -14,7 +14,7 @@ EAGER_JOBS = {"kmer_unitigs"}
 
 
 def _jobs():
-    for module in (genome, ingest, intervals, kmers, manifest, reads, sequences, text):
+    for module in (coverage, genome, ingest, intervals, kmers, manifest, reads, sequences, text):
         for name, f in inspect.getmembers(module, inspect.isfunction):
             if f.__module__ != module.__name__ or name.startswith("_") or name in EAGER_JOBS:
                 continue
