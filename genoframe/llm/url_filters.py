@@ -75,7 +75,7 @@ UNWANTED_PHRASES = (
     "cheap pills", "online pharmacy", "buy viagra", "buy cialis", "no prescription",
     "adult dating", "live cams", "xxx", "porn", "porno", "escort service",
     "replica watches", "payday loans", "weight loss pills", "free followers", "cracked software",
-)  # fmt: off
+)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

@@ -137,7 +137,7 @@ def test_preferences_share_their_prompt(spark):
         (1, "chosen", 0, "user", "Hi"), (1, "chosen", 1, "assistant", "Hello"), (1, "chosen", 1, "assistant", "Hello"),
         (1, "rejected", 0, "user", "Hi"), (1, "rejected", 1, "assistant", "No"), (1, "rejected", 2, "user", None),
         (2, "chosen", 0, "user", "same"), (2, "rejected", 0, "user", "same"), (3, "chosen", 0, "assistant", ""),
-    ]
+    ]
     got = {r.pair_id: r for r in format_preferences(spark.createDataFrame(turns, "pair_id long, side string, turn int, role string, text string")).collect()}
     one = got[1]
     assert one.prompt == "<|im_start|>user\nHi<|im_end|>\n"
