@@ -7,7 +7,7 @@ training passes aggregate over the distributed rows.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from genoframe.functions.text import SHORT_READ_LENGTH
 from genoframe.operators import kmers as km
 from genoframe.operators.profiles import kmer_profiles
 from genoframe.plans.kmers import read_lines_of
-from genoframe.sources import tables
+from genoframe.sources import fs, tables
 
 CLUSTERS = 3
 SEED = 7
@@ -57,12 +57,18 @@ def fit_and_predict(profiles: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` is ``(sample_id, phenotype)`` with 'case', 'control' or null.
     Returns ``(sample_id, phenotype, predicted, p_case)``.
+
+    A fitted model keeps a training summary that holds the session, which can't
+    be sent to tasks once the session has observed a metric. The model is
+    therefore saved in the session's checkpoint folder and read back without it.
     """
     data = profiles.join(labels, "sample_id", "left")
     train = data.where(F.col("phenotype").isin(CASE, CONTROL)).withColumn(
         "label", (F.col("phenotype") == CASE).cast("double")
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100).fit(train)
+    saved = f"{fs.scratch_dir(profiles.sparkSession, 'classifier')}/model"
+    LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100).fit(train).save(saved)
+    model = LogisticRegressionModel.load(saved)
     scored = model.transform(data)
     p_case = vector_to_array("probability")[1]
     return scored.select(

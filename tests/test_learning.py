@@ -3,6 +3,7 @@
 import random
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from genoframe.operators.profiles import kmer_profiles
@@ -50,6 +51,13 @@ def test_classifier_held_out_accuracy(spark):
     assert accuracy >= 0.9
 
 
+def test_classifier_after_an_observed_metric(spark):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).count()
+    profiles = _made_up_profiles(spark, 10, 3)
+    assert len(learning.fit_and_predict(profiles.select("sample_id", "features"), profiles.select("sample_id", "phenotype")).collect()) == 10
+
+
 def test_classifier_on_tables(spark, small_dir):
     rows = learning.phenotype_classifier(spark, small_dir).collect()
     assert rows and all(0.0 <= r["p_case"] <= 1.0 for r in rows)
