@@ -73,3 +73,14 @@ def test_bad_wrapping_fails(spark):
     with pytest.raises(Exception, match="wrapped"):
         sq.extract_sequences(regions, bad).collect()
     assert F is not None
+
+
+def test_long_regions_come_from_blocks(spark):
+    lines = ["ACGTN" * 10, "GGCCA" * 10, "nnact" * 10, "TTTTC" * 10, "ggg"]
+    genome = spark.createDataFrame([("chr1", i, b.lower()) for i, b in enumerate(lines)], "chrom string, line_no bigint, bases string")
+    text = "".join(lines).lower()
+    spans = [(s, e) for s in (-3, 1, 50, 51, 101, 203) for e in (-1, 1, 50, 100, 149, 203, 900)]
+    regions = spark.createDataFrame([(i, "chr1", s, e) for i, (s, e) in enumerate(spans)], "id int, chrom string, start_pos bigint, end_pos bigint")
+    bases = {i: text[max(s, 1) - 1 : max(e, 0)] for i, (s, e) in enumerate(spans) if s <= e}
+    found = sq.extract_sequences(regions, genome, chunk_lines=1)
+    assert {r["id"]: r["bases"] for r in found.collect()} == bases
