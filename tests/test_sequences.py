@@ -75,7 +75,7 @@ def test_bad_wrapping_fails(spark):
     assert F is not None
 
 
-def test_long_regions_come_from_blocks(spark):
+def test_long_regions_come_from_blocks_and_compose_alike(spark):
     lines = ["ACGTN" * 10, "GGCCA" * 10, "nnact" * 10, "TTTTC" * 10, "ggg"]
     genome = spark.createDataFrame([("chr1", i, b.lower()) for i, b in enumerate(lines)], "chrom string, line_no bigint, bases string")
     text = "".join(lines).lower()
@@ -84,3 +84,5 @@ def test_long_regions_come_from_blocks(spark):
     bases = {i: text[max(s, 1) - 1 : max(e, 0)] for i, (s, e) in enumerate(spans) if s <= e}
     found = sq.extract_sequences(regions, genome, chunk_lines=1)
     assert {r["id"]: r["bases"] for r in found.collect()} == bases
+    composed = {r["id"]: (r["length"], r["gc"], r["n_count"]) for r in sq.region_composition(regions, genome).collect()}
+    assert composed == {i: (len(b), b.count("g") + b.count("c"), b.count("n")) for i, b in bases.items()}
