@@ -6,9 +6,10 @@ than K yields itself once; an empty line yields nothing; every character
 counts, ``N`` included, and reverse complements are not merged. Windows never
 cross from one line to the next.
 
-Counting is a ``groupBy(..., kmer).count()``: Spark combines counts on the map
-side before the shuffle, so a k-mer that is frequent in one partition crosses
-the network once per partition, and crowded loci do not make hot reducers.
+Counting deals the lines out by group and counts all windows of a group at once
+(:func:`genoframe.operators.windows.window_counts`), so lines cross the network
+and not their windows. :func:`explode_kmers` is for jobs that need every window
+as a row.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.text import SHORT_READ_LENGTH, is_marker
 from genoframe.operators.joins import spread
+from genoframe.operators.windows import window_counts
 
 K = 11
 
@@ -103,7 +105,7 @@ def count_kmers(
     are kept. All groups are counted in one job.
     """
     kept = short_fragments(keep_sequence_lines(lines, line), max_length, line)
-    return frequent_kmers(kmer_frequencies(explode_kmers(kept, k, by, line), by), threshold)
+    return window_counts(kept, k, by, line, above=threshold)
 
 
 def kmer_spectrum(counts: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFrame:

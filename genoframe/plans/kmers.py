@@ -14,6 +14,7 @@ from genoframe.functions.text import SHORT_READ_LENGTH
 from genoframe.operators import kmers as km
 from genoframe.operators import similarity as sim
 from genoframe.operators.sketches import heavy_hitters
+from genoframe.operators.windows import window_counts
 from genoframe.plans.sql_common import SHORT_READ_KMER_COUNTS_SQL, SHORT_READ_KMERS_SQL
 from genoframe.sources import reads, tables
 
@@ -32,7 +33,7 @@ def short_read_kmers(spark: SparkSession, tables_dir: str, k: int = km.K) -> Dat
 
 def short_read_counts(spark: SparkSession, tables_dir: str, k: int = km.K) -> DataFrame:
     """``(sample_id, kmer, n)`` with no threshold."""
-    return km.kmer_frequencies(short_read_kmers(spark, tables_dir, k))
+    return km.count_kmers(read_lines_of(spark, tables_dir), k, max_length=SHORT_READ_LENGTH)
 
 
 def kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def case_control_kmers(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_lines_of(spark, tables_dir)
     cases, samples = lines.select("sample_id").distinct().join(labels, "sample_id").agg(F.sum("is_case"), F.count(F.lit(1))).first()
     cases = cases or 0
-    found = km.explode_kmers(km.keep_sequence_lines(lines), keep_short=False).distinct().where(~F.col("kmer").rlike("[^ACGT]"))
+    found = window_counts(km.keep_sequence_lines(lines), km.K, ["sample_id"], keep_short=False).where(~F.col("kmer").rlike("[^ACGT]"))
     counts = found.join(labels, "sample_id").groupBy("kmer").agg(F.sum("is_case").alias("a"), F.count(F.lit(1)).alias("n"))
     a, b, n = F.col("a").cast("double"), F.col("b").cast("double"), F.col("n").cast("double")
     # Both factors change sign when the labels are swapped, and the square doesn't.
