@@ -35,7 +35,9 @@ def add_samples(lines: DataFrame, path: str) -> None:
     """
     done = [r[0] for r in read_catalogue(lines.sparkSession, path).select("sample_id").distinct().collect()]
     new = km.short_fragments(km.keep_sequence_lines(lines.where(~F.col("sample_id").isin(done))), SHORT_READ_LENGTH)
-    sketches = km.explode_kmers(new, km.K).groupBy("sample_id").agg(F.hll_sketch_agg("kmer", PRECISION).alias("sketch"))
+    # Repeats change no sketch, so each distinct k-mer is sketched once.
+    kmers = km.window_counts(new, km.K, ["sample_id"])
+    sketches = kmers.groupBy("sample_id").agg(F.hll_sketch_agg("kmer", PRECISION).alias("sketch"))
     sketches.write.mode("append").parquet(path)
 
 
