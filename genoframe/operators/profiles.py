@@ -19,9 +19,9 @@ PROFILE_K = 4
 
 def kmer_profiles(lines: DataFrame, k: int = PROFILE_K, sample: str = "sample_id") -> DataFrame:
     """``(sample, n_kmers, features)``: normalised ``4**k``-dimensional k-mer frequency vectors."""
-    windows = km.explode_kmers(lines, k, [sample]).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    windows = km.window_counts(lines, k, [sample]).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
     code = F.conv(F.translate("kmer", "ACGT", "0123"), 4, 10).cast("int")
-    counts = windows.groupBy(sample, code.alias("_idx")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = windows.groupBy(sample, code.alias("_idx")).agg(F.sum("n").alias("_n"))
     per_sample = counts.groupBy(sample).agg(
         F.map_from_entries(F.collect_list(F.struct("_idx", "_n"))).alias("_m"), F.sum("_n").alias("n_kmers")
     )

@@ -25,8 +25,9 @@ CASE, CONTROL = "case", "control"
 
 
 def sample_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile for each sample, written once: training and prediction both read them, and the reads are counted only here."""
     kept = km.short_fragments(km.keep_sequence_lines(read_lines_of(spark, tables_dir)), SHORT_READ_LENGTH)
-    return kmer_profiles(kept)
+    return fs.checkpointed(kmer_profiles(kept))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
