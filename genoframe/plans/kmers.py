@@ -99,19 +99,13 @@ WHERE n > 2 AND kmer IN (SELECT kmer FROM c GROUP BY kmer HAVING count(*) = 1)
 def donor_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent 11-mers per donor, pooling each of the donor's samples once.
 
-    Counts are taken per sample first, so the donor join sees one row per
-    (sample, k-mer) rather than one per window.
+    Lines get their donor before they are counted, so only k-mers frequent in a
+    donor become rows.
     """
     m = tables.load_table(spark, tables_dir, tables.SAMPLE_MANIFEST)
     donors = m.select(F.col("donor_id"), F.col("sample_uuid").alias("sample_id")).distinct()
-    side = donors
-    per_sample = short_read_counts(spark, tables_dir)
-    return (
-        per_sample.join(side, "sample_id")
-        .groupBy("donor_id", "kmer")
-        .agg(F.sum("n").cast("long").alias("n"))
-        .where(F.col("n") > THRESHOLD)
-    )
+    lines = read_lines_of(spark, tables_dir).join(donors, "sample_id")
+    return km.count_kmers(lines, threshold=THRESHOLD, max_length=SHORT_READ_LENGTH, by=["donor_id"])
 
 
 DONOR_KMERS_SQL = f"""
