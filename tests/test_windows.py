@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from genoframe.operators import kmers as km
+from genoframe.operators import sequences as sq
 from genoframe.operators import windows
 
 # Made-up lines: bases, characters of several bytes, and lines shorter than a window.
@@ -32,3 +33,23 @@ def test_windows_are_counted_whole_and_in_parts(spark, monkeypatch, part_chars,
 def test_counting_makes_no_row_for_each_window(spark):
     df = spark.createDataFrame(LINES, "sample_id string, line string")
     assert "Generate" not in km.count_kmers(df, 3)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_weighted_windows_with_and_without_other_letters(spark):
+    rows = [("a", "ACGTNACGT", 3), ("a", "acgt", 1), ("b", "NNNNN", 2), ("b", "AC", 5)]
+    df = spark.createDataFrame(rows, "sample_id string, line string, depth long")
+    for k in (3, 13):
+        found = Counter()
+        for sample, line, depth in rows:
+            for i in range(len(line) - k + 1):
+                found[sample, line.upper()[i : i + k]] += depth
+        got = windows.weighted_window_counts(df, k, ["sample_id"], "line", "depth").collect()
+        assert sorted((r["sample_id"], r["kmer"], r["n"]) for r in got) == sorted((*key, n) for key, n in found.items())
+
+
+def test_region_windows_are_not_rows(spark):
+    regions = spark.createDataFrame([("a", "chr1", 1, 120)], "sample_id string, chrom string, start_pos long, end_pos long")
+    genome = spark.createDataFrame([("chr1", i, "acgtn" * 10) for i in range(3)], "chrom string, line_no long, bases string")
+    counts = sq.region_kmer_counts(regions, genome, 11, ["sample_id"])
+    assert counts.agg({"n": "sum"}).first()[0] == 110
+    assert "explode(sequence(1" not in counts._jdf.queryExecution().optimizedPlan().toString()
