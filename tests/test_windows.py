@@ -53,3 +53,12 @@ def test_region_windows_are_not_rows(spark):
     counts = sq.region_kmer_counts(regions, genome, 11, ["sample_id"])
     assert counts.agg({"n": "sum"}).first()[0] == 110
     assert "explode(sequence(1" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cut_lines_hold_each_window_once(spark):
+    lines = ["", "AC", "ACG", "ACGTTGCAACGTACGTTTGACA"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    pieces = [r["line"] for r in km.cut_lines(df, 3, [], sizes=(8, 4)).collect()]
+    assert max(map(len, pieces)) == 6
+    cut = lambda texts: Counter(t[i : i + 3] for t in texts for i in range(max(len(t) - 2, 1)))
+    assert cut(pieces) == cut(lines)
