@@ -17,10 +17,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoframe.operators.windows import PART_CHARS, window_counter
+
 # Python workers may not have this package installed: ship this module's
 # functions with the tasks instead of importing them there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,17 +100,46 @@ def _merge(group: str, item: str, capacity: int):
     return run
 
 
+def _fold_windows(group: str, item: str, capacity: int, k: int):
+    """One summary for a bounded part of a group's lines, whose windows are the items."""
+    counter = window_counter(k, True, 0)
+
+    def run(keys: tuple[pa.Scalar, ...], lines: pa.Table) -> pa.Table:
+        counted = counter(keys, lines)
+        windows, n = counted.column("kmer"), counted.column("n").to_numpy()
+        summary = _prune(pd.Series(n), capacity)
+        size = len(summary)
+        return pa.table(
+            {
+                group: pa.repeat(keys[0], size + 1),
+                item: pa.concat_arrays([*windows.take(summary.index.to_numpy()).chunks, pa.nulls(1, pa.string())]),
+                "_c": pa.array(np.append(summary.to_numpy(), 0), pa.int64()),
+                "_t": pa.array(np.append(np.zeros(size, np.int64), n.sum()), pa.int64()),
+            }
+        )
+
+    return run
+
+
 def heavy_hitters(
-    df: DataFrame, group: str, item: str, capacity: int, min_share: float
+    df: DataFrame, group: str, item: str, capacity: int, min_share: float, k: int | None = None
 ) -> DataFrame:
     """Items whose estimated count is at least ``min_share`` of their group's total.
 
     Returns ``(group, item, n_est, total)``. With ``capacity + 1 >= 1/e``,
     every item of true share ``min_share + e`` or more is returned and no item
-    of true share below ``min_share`` is.
+    of true share below ``min_share`` is. With ``k``, the items are the windows
+    of ``k`` characters of the upper-cased lines in ``item``, which are summed
+    up where they are counted and never become rows.
     """
     schema_fold = f"{group} string, {item} string, _c long, _t long"
-    folded = df.select(group, item).mapInPandas(_fold(group, item, capacity), schema_fold)
+    if k is None:
+        folded = df.select(group, item).mapInPandas(_fold(group, item, capacity), schema_fold)
+    else:
+        lines = df.select(group, F.upper(item).alias("_line")).where("_line != ''")
+        parts = lines.groupBy(group).agg(F.ceil(F.sum(F.length("_line")) / PART_CHARS).alias("_parts"))
+        dealt = lines.join(F.broadcast(parts), group).select(group, (F.monotonically_increasing_id() % F.col("_parts")).alias("_part"), "_line")
+        folded = dealt.groupBy(group, "_part").applyInArrow(_fold_windows(group, item, capacity, k), schema_fold)
     # Merge the per-task summaries in buckets of tasks first, so no merge group
     # holds more than MERGE_FANIN summaries' worth of counters per group.
     bucketed = folded.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANIN)))

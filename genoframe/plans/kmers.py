@@ -25,10 +25,9 @@ def read_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reads.sample_lines(tables.load_table(spark, tables_dir, tables.SAMPLE_READS))
 
 
-def short_read_kmers(spark: SparkSession, tables_dir: str, k: int = km.K) -> DataFrame:
-    """``(sample_id, kmer)``: every window of every kept short read line."""
-    kept = km.short_fragments(km.keep_sequence_lines(read_lines_of(spark, tables_dir)), SHORT_READ_LENGTH)
-    return km.explode_kmers(kept, k)
+def short_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence lines of at most 150 characters."""
+    return km.short_fragments(km.keep_sequence_lines(read_lines_of(spark, tables_dir)), SHORT_READ_LENGTH)
 
 
 def short_read_counts(spark: SparkSession, tables_dir: str, k: int = km.K) -> DataFrame:
@@ -195,7 +194,8 @@ def heavy_kmers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     k-mer of true share 0.1% or more clears that bar, and none of true share
     below 0.05% can.
     """
-    found = heavy_hitters(short_read_kmers(spark, tables_dir), "sample_id", "kmer", HEAVY_CAPACITY, HEAVY_REPORT_SHARE)
+    lines = short_lines(spark, tables_dir).select("sample_id", F.col("line").alias("kmer"))
+    found = heavy_hitters(lines, "sample_id", "kmer", HEAVY_CAPACITY, HEAVY_REPORT_SHARE, km.K)
     return found.select("sample_id", "kmer", "n_est")
 
 
@@ -214,7 +214,7 @@ def minhash_sample_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def solid_kmers(spark: SparkSession, tables_dir: str, k: int = km.K, threshold: int = THRESHOLD) -> DataFrame:
     """Cohort k-mers of exactly ``k`` A/C/G/T characters seen more than ``threshold`` times in all."""
-    windows = short_read_kmers(spark, tables_dir, k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    windows = km.explode_kmers(short_lines(spark, tables_dir), k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
     return windows.groupBy("kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("kmer")
 
 

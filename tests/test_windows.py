@@ -7,6 +7,7 @@ import pytest
 from genoframe.operators import kmers as km
 from genoframe.operators import sequences as sq
 from genoframe.operators import windows
+from genoframe.operators.sketches import heavy_hitters
 
 # Made-up lines: bases, characters of several bytes, and lines shorter than a window.
 LINES = [("a", "ACGTACGTNNACGT"), ("a", "acgtacg"), ("a", "AC"), ("a", ""), ("b", "ACGéé😀ACGéé"), ("b", "AC"), ("b", "AC"), (None, "TTTTTT")]
@@ -62,3 +63,9 @@ def test_cut_lines_hold_each_window_once(spark):
     assert max(map(len, pieces)) == 6
     cut = lambda texts: Counter(t[i : i + 3] for t in texts for i in range(max(len(t) - 2, 1)))
     assert cut(pieces) == cut(lines)
+
+
+def test_heavy_windows_from_lines(spark):
+    df = spark.createDataFrame([("a", "AAAAAAAAAAAAcgt"), ("a", "AC"), ("b", "")], "sample_id string, line string")
+    rows = heavy_hitters(df, "sample_id", "line", 100, 0.5, k=3).collect()
+    assert [(r["sample_id"], r["line"], r["n_est"], r["total"]) for r in rows] == [("a", "AAA", 10, 14)]
