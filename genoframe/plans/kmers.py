@@ -214,8 +214,8 @@ def minhash_sample_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def solid_kmers(spark: SparkSession, tables_dir: str, k: int = km.K, threshold: int = THRESHOLD) -> DataFrame:
     """Cohort k-mers of exactly ``k`` A/C/G/T characters seen more than ``threshold`` times in all."""
-    windows = km.explode_kmers(short_lines(spark, tables_dir), k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
-    return windows.groupBy("kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("kmer")
+    counts = km.total_window_counts(short_lines(spark, tables_dir).where(F.upper("line").rlike(f"[ACGT]{{{k}}}")), k)
+    return counts.where((F.col("n") > threshold) & F.col("kmer").rlike(f"^[ACGT]{{{k}}}$")).select("kmer")
 
 
 def kmer_unitigs(spark: SparkSession, tables_dir: str) -> DataFrame:

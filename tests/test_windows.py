@@ -65,6 +65,17 @@ def test_cut_lines_hold_each_window_once(spark):
     assert cut(pieces) == cut(lines)
 
 
+def test_windows_of_all_lines_together(spark, monkeypatch):
+    monkeypatch.setattr(windows, "PART_CHARS", 5)
+    df = spark.createDataFrame(LINES, "sample_id string, line string")
+    found = Counter()
+    for (_, window), n in expected(3).items():
+        found[window] += n
+    totals = windows.total_window_counts(df, 3)
+    assert {r["kmer"]: r["n"] for r in totals.collect()} == found
+    assert "Generate" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_heavy_windows_from_lines(spark):
     df = spark.createDataFrame([("a", "AAAAAAAAAAAAcgt"), ("a", "AC"), ("b", "")], "sample_id string, line string")
     rows = heavy_hitters(df, "sample_id", "line", 100, 0.5, k=3).collect()
