@@ -204,13 +204,15 @@ def window_counts(
     # One row for each group that is counted in parts.
     parts = kept.groupBy(*by).agg(F.ceil(F.sum(F.length("_line")) / PART_CHARS).alias("_parts")).where("_parts > 1")
     small = kept.join(F.broadcast(parts), by, "left_anti")
-    whole = small.groupBy(*by).applyInArrow(window_counter(k, keep_short, above), f"{names}, kmer string, n long")
+    # Windows take many times the room of their lines, so partitions must not be merged by the lines' size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = small.repartition(tasks, *by).groupBy(*by).applyInArrow(window_counter(k, keep_short, above), f"{names}, kmer string, n long")
     large = kept.join(F.broadcast(parts), by)
     if k <= TABLE_K:
         whole = whole.unionByName(letter_counts(large.select(*by, "_line"), k, by, above))
         large = large.where(F.col("_line").rlike("[^ACGT]") | (F.length("_line") < k))
     dealt = large.select(*by, (F.monotonically_increasing_id() % F.col("_parts")).alias("_part"), "_line")
-    partial = dealt.groupBy(*by, "_part").applyInArrow(window_counter(k, keep_short, 0), f"{names}, _part long, kmer string, n long")
+    partial = dealt.repartition(tasks, *by, "_part").groupBy(*by, "_part").applyInArrow(window_counter(k, keep_short, 0), f"{names}, _part long, kmer string, n long")
     if k <= TABLE_K:
         partial = partial.where(F.col("kmer").rlike("[^ACGT]") | (F.length("kmer") < k))
     return whole.unionByName(partial.groupBy(*by, "kmer").agg(F.sum("n").alias("n")).where(F.col("n") > above))

@@ -16,7 +16,7 @@ from genoframe.operators import similarity as sim
 from genoframe.operators.sketches import heavy_hitters
 from genoframe.operators.windows import window_counts
 from genoframe.plans.sql_common import SHORT_READ_KMER_COUNTS_SQL, SHORT_READ_KMERS_SQL
-from genoframe.sources import reads, tables
+from genoframe.sources import fs, reads, tables
 
 THRESHOLD = 2
 
@@ -84,8 +84,17 @@ FROM ({SHORT_READ_KMER_COUNTS_SQL}) GROUP BY kmer HAVING count(*) >= 2
 
 
 def sample_specific_kmers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequent 11-mers found in exactly one sample."""
-    return km.sample_specific(short_read_counts(spark, tables_dir), THRESHOLD)
+    """Frequent 11-mers found in exactly one sample.
+
+    Samples are numbered while k-mers are counted and compared, as an id would
+    take more room than its k-mer.
+    """
+    lines = read_lines_of(spark, tables_dir)
+    samples = fs.checkpointed(sim.sample_index(lines, "sample_id"))
+    numbered = lines.join(F.broadcast(samples), lines["sample_id"].eqNullSafe(samples["sample_id"])).select("_idx", "line")
+    counts = km.count_kmers(numbered, max_length=SHORT_READ_LENGTH, by=["_idx"])
+    found = km.sample_specific(counts, THRESHOLD, "_idx")
+    return found.join(F.broadcast(samples), "_idx").select("sample_id", "kmer", "n")
 
 
 SAMPLE_SPECIFIC_KMERS_SQL = f"""

@@ -104,3 +104,8 @@ def test_minhash_bounds(spark, small_dir):
             if (a, b) in got:
                 assert j >= 0.1
                 assert abs(got[(a, b)] - j) <= 0.05
+
+
+def test_specific_kmers_are_aggregated_without_sample_ids(spark, small_dir):
+    plan = kmers.sample_specific_kmers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan

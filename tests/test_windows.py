@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from genoframe.operators import kmers as km
 from genoframe.operators import sequences as sq
@@ -80,3 +81,10 @@ def test_heavy_windows_from_lines(spark):
     df = spark.createDataFrame([("a", "AAAAAAAAAAAAcgt"), ("a", "AC"), ("b", "")], "sample_id string, line string")
     rows = heavy_hitters(df, "sample_id", "line", 100, 0.5, k=3).collect()
     assert [(r["sample_id"], r["line"], r["n_est"], r["total"]) for r in rows] == [("a", "AAA", 10, 14)]
+
+
+def test_small_groups_are_counted_in_many_tasks(spark):
+    # Lines so short that adaptive execution would hand them all to one task.
+    lines = spark.createDataFrame([(i, "ACGTACGT") for i in range(40)], "sample int, line string")
+    counts = windows.window_counts(lines, 3, ["sample"])
+    assert counts.select(F.spark_partition_id()).distinct().count() > 4
