@@ -3,9 +3,11 @@
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_for
 from genoframe.operators import kmers as km
+from genoframe.operators import similarity as sim
 from genoframe.plans import catalogue, kmers
 
 CASES = [
@@ -106,6 +108,23 @@ def test_minhash_bounds(spark, small_dir):
                 assert abs(got[(a, b)] - j) <= 0.05
 
 
+def test_sketches_are_compared_only_for_pairs_that_can_be_alike(spark):
+    sets = {"a": range(0, 40), "b": range(4, 44), "c": range(39, 90), "d": range(200, 210)}
+    items = spark.createDataFrame([(s, h) for s, hs in sets.items() for h in hs], "s string, h long")
+    full = {tuple(r) for r in sim.bottom_k_similarity(items, "s", 64).collect()}
+    assert {r[:2] for r in full} == {("a", "b"), ("a", "c"), ("b", "c")}
+    assert {tuple(r) for r in sim.bottom_k_similarity(items, "s", 64, 0.5).collect()} == {("a", "b", 36 / 44)}
+
+
 def test_specific_kmers_are_aggregated_without_sample_ids(spark, small_dir):
     plan = kmers.sample_specific_kmers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_sketches_shuffle_their_items_once(spark):
+    items = spark.createDataFrame([("s", i % 50) for i in range(200)], "s string, item long")
+    sketches = sim.bottom_k_sketches(items, "s", "item", 8)
+    plan = sketches._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    hashes = sorted({r[0] for r in items.select(F.xxhash64("item")).collect()})
+    assert sorted(r["h"] for r in sketches.collect()) == hashes[:8]
